@@ -56,3 +56,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "romcat", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Operators that run Python on executors (the Jaro-Winkler scorer) call this;
+    the package is zipped on the Spark driver and distributed with
+    ``addPyFile``, the same way ``--py-files`` ships code.  Clusters that
+    install the package on every node lose nothing by it.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="romcat-pyfiles-")
+    archive = os.path.join(archive_dir, "romcat.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
