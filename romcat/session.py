@@ -86,3 +86,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (cuts lineage,
+    survives the loss of the executors that computed it)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

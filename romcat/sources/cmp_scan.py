@@ -167,6 +167,82 @@ def cmp_line_records(files: DataFrame) -> DataFrame:
     return out.select(F.explode(F.array_compact(F.array("row_rec", "file_rec"))).alias("r")).select("r.*")
 
 
+BLOCK_ROM_NAME_PATTERN = rf'(?i)name{_WS}+"([^\n]*?)"'
+BRACKET_SPLIT = r"(?<=[()])|(?=[()])"
+
+
+def _block_ranges(docs: DataFrame) -> DataFrame:
+    """Per document: the (start, length) of every matched game block's text."""
+    pieces = docs.select("path", F.posexplode(F.split("text", BRACKET_SPLIT)).alias("idx", "piece"))
+    by_doc = Window.partitionBy("path").orderBy("idx")
+    before = by_doc.rowsBetween(Window.unboundedPreceding, -1)
+    delta = F.when(F.col("piece") == "(", 1).when(F.col("piece") == ")", -1).otherwise(0)
+    placed = pieces.select(
+        "path",
+        "idx",
+        "piece",
+        F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)).alias("offset"),
+        F.sum(delta).over(by_doc).alias("depth"),
+        F.lag("piece").over(by_doc).alias("prev_piece"),
+    )
+    brackets = placed.filter(F.col("piece").isin("(", ")")).select(
+        "path",
+        "idx",
+        "piece",
+        "offset",
+        F.when(F.col("piece") == "(", F.col("depth")).otherwise(F.col("depth") + 1).alias("level"),
+        ((F.col("piece") == "(") & F.coalesce(F.regexp_like("prev_piece", F.lit(GAME_OPEN_TAIL)), F.lit(False))).alias(
+            "opens_game"
+        ),
+    )
+    same_level = Window.partitionBy("path", "level").orderBy("idx")
+    matched = brackets.select(
+        "path",
+        "offset",
+        "opens_game",
+        F.lead("piece").over(same_level).alias("next_piece"),
+        F.lead("offset").over(same_level).alias("next_offset"),
+    ).filter(F.col("opens_game") & (F.col("next_piece") == ")"))
+    return matched.groupBy("path").agg(
+        F.collect_list(
+            F.struct(
+                (F.col("offset") + 2).alias("start"),
+                (F.col("next_offset") - F.col("offset") - 1).alias("len"),
+            )
+        ).alias("ranges")
+    )
+
+
 def cmp_block_records(files: DataFrame) -> DataFrame:
     """Records of CMP documents read by bracket-matched game blocks."""
-    raise NotImplementedError
+    docs = files.select(*_document_columns(files), decoded_text().alias("text"))
+    ranges = _block_ranges(docs)
+    blocks = docs.join(ranges, "path", "left").select(
+        "path", "dat_filename", "platform", "category", "system", "length", "modification_time", "content_md5",
+        F.explode_outer(F.transform(F.coalesce("ranges", F.array()), lambda r: F.substring(
+            "text", r["start"], r["len"]))).alias("block"),
+    )
+    named = blocks.select(
+        "*",
+        F.when(F.regexp_like("block", F.lit(BLOCK_NAME_PATTERN)), F.regexp_extract("block", BLOCK_NAME_PATTERN, 1))
+        .otherwise(F.lit("Unknown"))
+        .alias("game_name"),
+        F.regexp_extract("block", BLOCK_DESCRIPTION_PATTERN, 1).alias("description"),
+        F.explode_outer(F.regexp_extract_all("block", F.lit(ROM_BODY_PATTERN), 1)).alias("body"),
+    )
+    is_row = F.col("body").isNotNull() & F.regexp_like("body", F.lit(BLOCK_ROM_NAME_PATTERN))
+    per_doc = Window.partitionBy("path")
+    counted = named.select(
+        "*",
+        is_row.alias("is_row"),
+        F.count(F.when(is_row, 1)).over(per_doc).alias("file_rows"),
+        F.row_number().over(per_doc.orderBy(F.col("block").asc_nulls_first(), "body")).alias("rn"),
+    )
+    rom = _rom_values(F.col("body"))
+    rom["rom_name"] = F.regexp_extract("body", BLOCK_ROM_NAME_PATTERN, 1)
+    row = _row_record(F.col("game_name"), F.col("description"), rom)
+    out = counted.select(
+        F.when(F.col("is_row"), row).alias("row_rec"),
+        F.when(F.col("rn") == 1, _file_record(F.col("file_rows"))).alias("file_rec"),
+    )
+    return out.select(F.explode(F.array_compact(F.array("row_rec", "file_rec"))).alias("r")).select("r.*")

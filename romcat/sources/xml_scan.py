@@ -134,3 +134,16 @@ def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine"
 
     rows = F.when(ok, F.transform("roms", row_record)).otherwise(F.array())
     return explode_records(classified, F.concat(F.array(file_record), rows))
+
+
+def xml_size_texts(files: DataFrame) -> DataFrame:
+    """Distinct raw size texts of rom elements in well-formed XML documents."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    parsed = files.select(
+        F.from_xml(text, DOCUMENT_SCHEMA, XML_OPTIONS).alias("doc"),
+        py_strip(text).endswith(">").alias("closed"),
+        text.isNotNull().alias("valid"),
+    ).filter(F.col("valid") & F.col("closed") & F.col("doc").isNotNull() & F.col("doc")[CORRUPT].isNull())
+    games = F.concat(*[F.coalesce(F.col("doc")[e], F.array()) for e in ("game", "machine")])
+    sizes = F.flatten(F.transform(games, lambda g: F.transform(F.coalesce(g["rom"], F.array()), lambda r: r["_size"])))
+    return parsed.select(F.explode(sizes).alias("raw")).distinct()
