@@ -97,3 +97,50 @@ def size_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_chunk_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsable = _sniffed(spark, tables_dir).filter(F.col("fmt").isin("xml", "cmp")).drop("fmt")
     return write_staged_chunks(parsable, scratch_folder(spark, "staged-chunks"))
+
+
+# Reference SQL (DuckDB) for the jobs above that plain SQL can state.
+_BASE = "regexp_extract(path, '[^/]*$')"
+_CANDIDATES = f"SELECT * FROM dat_files WHERE ends_with(lower({_BASE}), '.dat')"
+_WS = "chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)"
+
+DISCOVER_DAT_FILES_SQL = f"""
+SELECT path, {_BASE} AS dat_filename, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS system, length
+FROM ({_CANDIDATES})
+"""
+
+PATH_METADATA_SQL = f"""
+WITH s AS (SELECT path, {_BASE} AS dat_filename, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS system,
+                  regexp_replace({_BASE}, '\\.[^.]*$', '') AS stem FROM ({_CANDIDATES})),
+     c AS (SELECT *, CASE WHEN contains(stem, '(TOSEC') THEN trim(split_part(stem, '(TOSEC', 1), {_WS})
+                          ELSE stem END AS cut FROM s)
+SELECT path, dat_filename, trim(split_part(cut, ' - ', 1), {_WS}) AS platform,
+       CASE WHEN contains(cut, ' - ') THEN trim(substr(cut, strpos(cut, ' - ') + 3), {_WS})
+            ELSE 'Standard' END AS category, system
+FROM c
+"""
+
+RELEASE_TAG_SQL = f"""
+SELECT path, CASE WHEN t = '' THEN 'Unknown' ELSE t END AS release_tag
+FROM (SELECT path, regexp_extract({_BASE}, '(?i)(TOSEC-v[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS t
+      FROM ({_CANDIDATES}))
+"""
+
+RELEASE_MIX_SQL = f"""
+SELECT CASE WHEN t = '' THEN 'Unknown' ELSE t END AS release_tag, system, count(*)::BIGINT AS files,
+       sum(length)::BIGINT AS bytes
+FROM (SELECT regexp_extract({_BASE}, '(?i)(TOSEC-v[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS t,
+             regexp_extract(path, '([^/]*)/[^/]*$', 1) AS system, length FROM ({_CANDIDATES}))
+GROUP BY 1, 2
+"""
+
+DUPLICATE_DAT_CONTENT_SQL = f"""
+WITH h AS (SELECT path, md5(content) AS content_md5 FROM ({_CANDIDATES}))
+SELECT path, content_md5, count(*) OVER (PARTITION BY content_md5)::BIGINT AS copies FROM h
+QUALIFY count(*) OVER (PARTITION BY content_md5) > 1
+"""
+
+BASENAME_COLLISIONS_SQL = f"""
+SELECT {_BASE} AS basename, count(*)::BIGINT AS paths, count(DISTINCT md5(content))::BIGINT AS contents
+FROM ({_CANDIDATES}) GROUP BY 1 HAVING count(*) >= 2
+"""

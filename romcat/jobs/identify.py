@@ -107,3 +107,94 @@ def stream_identify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stream_identify(
         staged_catalogue(spark, tables_dir), table_glob(tables_dir, "local_files"), scratch_folder(spark, "identified")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above that plain SQL can state.
+_CAT = (
+    "SELECT filename AS dat_filename, platform, category, game_name, title, release_year, description, "
+    "rom_name, size, crc, md5, sha1, status, system FROM rom_chunks"
+)
+_ORDER = (
+    "dat_filename ASC NULLS LAST, game_name ASC NULLS LAST, rom_name ASC NULLS LAST, platform ASC NULLS LAST, "
+    "category ASC NULLS LAST, title ASC NULLS LAST, release_year ASC NULLS LAST, description ASC NULLS LAST, "
+    "size ASC NULLS LAST, crc ASC NULLS LAST, md5 ASC NULLS LAST, sha1 ASC NULLS LAST, status ASC NULLS LAST, "
+    "system ASC NULLS LAST"
+)
+_LOOKUP = "rom_name, title, platform, category, release_year, description, size, md5, status, system"
+_QUERY = "replace(regexp_replace(regexp_extract(path, '[^/]*$'), '\\.[^.]*$', ''), '_', ' ')"
+_TRIM = "chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)"
+
+
+def _hash_lookup_sql(file_hash: str, key: str, where: str = "", extra: str = "") -> str:
+    return f"""
+WITH c AS ({_CAT}),
+     f AS (SELECT path, {file_hash} AS h FROM local_files),
+     m AS (SELECT f.path, c.*, row_number() OVER (PARTITION BY f.path ORDER BY {_ORDER}) AS rn
+           FROM f JOIN c ON {key} = f.h WHERE {key} IS NOT NULL AND {key} <> '' {where})
+SELECT path, {_LOOKUP}{extra}, 1.0::DOUBLE AS score FROM m WHERE rn = 1
+"""
+
+
+HASH_LOOKUP_SQL = _hash_lookup_sql("md5(content)", "c.md5")
+HASH_LOOKUP_SHA1_SQL = _hash_lookup_sql("sha1(content)", "c.sha1", extra=", sha1")
+HASH_LOOKUP_PLATFORM_SQL = _hash_lookup_sql("md5(content)", "c.md5", where="AND c.platform = 'Vexa Nova 64'")
+HASH_LOOKUP_NORMALIZED_SQL = _hash_lookup_sql("md5(content)", f"lower(trim(c.md5, {_TRIM}))")
+
+CLEAN_FILENAME_SQL = f"SELECT path, {_QUERY} AS query FROM local_files"
+
+JARO_WINKLER_SQL = f"""
+WITH p AS (SELECT DISTINCT l.path, c.game_name, {_QUERY.replace('path', 'l.path')} AS query
+           FROM local_files l JOIN rom_chunks c ON c.md5 = md5(l.content))
+SELECT path, game_name, jaro_winkler_similarity(game_name, query) AS score FROM p
+"""
+
+
+def _fuzzy_sql(where: str = "") -> str:
+    return f"""
+WITH q AS (SELECT path, {_QUERY} AS query FROM local_files),
+     c AS ({_CAT}),
+     s AS (SELECT q.path, c.*, jaro_winkler_similarity(c.game_name, q.query) AS score
+           FROM q JOIN c ON c.game_name IS NOT NULL {where}),
+     r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(score, 12) DESC, {_ORDER}) AS rn
+           FROM s WHERE score > 0.6)
+SELECT path, {_LOOKUP}, score FROM r WHERE rn = 1
+"""
+
+
+FUZZY_LOOKUP_SQL = _fuzzy_sql()
+FUZZY_LOOKUP_PLATFORM_SQL = _fuzzy_sql("AND c.platform = 'Vexa Nova 64'")
+
+_HYBRID = f"""
+WITH c AS ({_CAT}),
+     f AS (SELECT path, length, md5(content) AS h, {_QUERY} AS query FROM local_files),
+     hm AS (SELECT f.path, c.*, 1.0::DOUBLE AS score,
+                   row_number() OVER (PARTITION BY f.path ORDER BY {_ORDER}) AS rn
+            FROM f JOIN c ON c.md5 = f.h WHERE c.md5 <> ''),
+     h1 AS (SELECT * EXCLUDE (rn) FROM hm WHERE rn = 1),
+     rest AS (SELECT * FROM f WHERE path NOT IN (SELECT path FROM h1)),
+     fz AS (SELECT rest.path, c.*, jaro_winkler_similarity(c.game_name, rest.query) AS score
+            FROM rest JOIN c ON c.game_name IS NOT NULL),
+     fr AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(score, 12) DESC, {_ORDER}) AS rn
+            FROM fz WHERE score > 0.6),
+     f1 AS (SELECT * EXCLUDE (rn) FROM fr WHERE rn = 1),
+     hybrid AS (
+        SELECT f.path, f.length, f.h,
+               CASE WHEN h1.path IS NOT NULL THEN 'hash' WHEN f1.path IS NOT NULL THEN 'fuzzy' ELSE 'none' END AS match_type,
+               coalesce(h1.dat_filename, f1.dat_filename) AS dat_filename,
+               coalesce(h1.game_name, f1.game_name) AS game_name,
+               CASE WHEN h1.path IS NOT NULL THEN h1.rom_name ELSE f1.rom_name END AS rom_name,
+               CASE WHEN h1.path IS NOT NULL THEN h1.title ELSE f1.title END AS title,
+               CASE WHEN h1.path IS NOT NULL THEN h1.platform ELSE f1.platform END AS platform,
+               CASE WHEN h1.path IS NOT NULL THEN h1.size ELSE f1.size END AS size,
+               CASE WHEN h1.path IS NOT NULL THEN h1.md5 ELSE f1.md5 END AS md5,
+               coalesce(h1.score, f1.score) AS score
+        FROM f LEFT JOIN h1 ON h1.path = f.path LEFT JOIN f1 ON f1.path = f.path)
+"""
+
+RESOLVE_HYBRID_SQL = _HYBRID + """
+SELECT path, match_type, dat_filename, game_name, rom_name, title, platform, size, md5, score FROM hybrid
+"""
+
+UNMATCHED_LOCAL_FILES_SQL = _HYBRID + """
+SELECT path, length, h AS md5 FROM hybrid WHERE match_type = 'none'
+"""

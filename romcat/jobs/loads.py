@@ -166,3 +166,48 @@ def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     new_rows = catalog_rows(scan_records(candidates(documents(spark, tables_dir))))
     return diff(staged_catalogue(spark, tables_dir), new_rows)
+
+
+# Reference SQL (DuckDB) for the jobs above that plain SQL can state.
+_BASE = "regexp_extract(path, '[^/]*$')"
+_CANDIDATES = f"SELECT * FROM dat_files WHERE ends_with(lower({_BASE}), '.dat')"
+_CAT_ROWS = (
+    "SELECT filename AS dat_filename, platform, category, game_name, title, release_year, description, "
+    "rom_name, size, crc, md5, sha1, status, system FROM rom_chunks"
+)
+
+RESUME_PENDING_SQL = f"""
+SELECT path, {_BASE} AS dat_filename FROM ({_CANDIDATES})
+WHERE {_BASE} NOT IN (SELECT filename FROM processed_files)
+"""
+
+METADATA_GET_SQL = """
+SELECT 'tosec_version' AS key, (SELECT value FROM db_metadata WHERE key = 'tosec_version') AS value
+"""
+
+METADATA_UPSERT_SQL = """
+SELECT key, value FROM db_metadata WHERE key NOT IN ('tosec_version', 'last_full_load')
+UNION ALL SELECT 'tosec_version', 'TOSEC-v2023-05-14'
+UNION ALL SELECT 'last_full_load', '2025-06-30'
+"""
+
+VERSION_GATE_SQL = f"""
+WITH s AS (SELECT (SELECT value FROM db_metadata WHERE key = 'tosec_version') AS stored_version,
+                  'TOSEC-v2023-05-14' AS input_version,
+                  (SELECT count(*) FROM processed_files)::BIGINT AS ledger_files),
+     d AS (SELECT *, CASE WHEN coalesce(stored_version, '') <> '' AND stored_version <> input_version THEN 'fresh'
+                          WHEN ledger_files > 0 THEN 'resume' ELSE 'load_all' END AS decision FROM s)
+SELECT stored_version, input_version, decision, ledger_files,
+       CASE WHEN decision = 'resume'
+            THEN (SELECT count(*) FROM ({_CANDIDATES}) WHERE {_BASE} NOT IN (SELECT filename FROM processed_files))
+            ELSE (SELECT count(*) FROM ({_CANDIDATES})) END::BIGINT AS files_to_load
+FROM d
+"""
+
+PARQUET_EXPORT_SQL = _CAT_ROWS
+PARQUET_FOLDER_IMPORT_SQL = _CAT_ROWS
+PARQUET_IMPORT_SQL = "SELECT count(*)::BIGINT AS rows_imported FROM rom_chunks"
+
+WIPE_CATALOG_SQL = """
+SELECT * FROM (VALUES ('catalogue', 0::BIGINT), ('ledger', 0::BIGINT), ('rejected', 0::BIGINT)) t(table_name, rows)
+"""
