@@ -13,7 +13,7 @@ from romcat.operators import duplicates, summaries
 from romcat.plans.tables import write_staged_chunks
 from romcat.schema import CATALOG_COLUMNS
 from romcat.session import scratch_folder
-from romcat.sources import cmp_scan, detect, listing, polyglot, records
+from romcat.sources import detect, listing, polyglot, records
 from romcat.sources import xml_scan as xml_source
 
 
@@ -53,24 +53,25 @@ def basename_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.basename_collisions(documents(spark, tables_dir))
 
 
+def _rows_of_format(spark: SparkSession, tables_dir: str, fmt: str, dialect: str = polyglot.LINE_DIALECT):
+    files = _sniffed(spark, tables_dir).filter(F.col("fmt") == fmt).drop("fmt")
+    return records.catalog_rows(polyglot.scan_records(files, dialect)).select(*CATALOG_COLUMNS)
+
+
 def xml_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    xml = _sniffed(spark, tables_dir).filter(F.col("fmt") == "xml")
-    return records.catalog_rows(xml_source.xml_records(xml)).select(*CATALOG_COLUMNS)
+    return _rows_of_format(spark, tables_dir, "xml")
 
 
 def xml_scan_game_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    xml = _sniffed(spark, tables_dir).filter(F.col("fmt") == "xml")
-    return records.catalog_rows(xml_source.xml_records(xml, ("game",))).select(*CATALOG_COLUMNS)
+    return _rows_of_format(spark, tables_dir, "xml", polyglot.BLOCK_DIALECT)
 
 
 def cmp_scan_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cmp = _sniffed(spark, tables_dir).filter(F.col("fmt") == "cmp")
-    return records.catalog_rows(cmp_scan.cmp_line_records(cmp)).select(*CATALOG_COLUMNS)
+    return _rows_of_format(spark, tables_dir, "cmp")
 
 
 def cmp_scan_block(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cmp = _sniffed(spark, tables_dir).filter(F.col("fmt") == "cmp")
-    return records.catalog_rows(cmp_scan.cmp_block_records(cmp)).select(*CATALOG_COLUMNS)
+    return _rows_of_format(spark, tables_dir, "cmp", polyglot.BLOCK_DIALECT)
 
 
 def polyglot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,13 +107,21 @@ def _document_columns(files: DataFrame) -> list[Column]:
     ]
 
 
-def cmp_line_records(files: DataFrame) -> DataFrame:
-    """Records of CMP documents read line by line."""
-    lines = files.select(
-        *_document_columns(files),
-        F.posexplode(F.split(decoded_text(), LINE_BREAK)).alias("pos", "raw"),
-    ).select("*", py_strip("raw").alias("line"))
-    line = F.col("line")
+def cmp_lines(docs: DataFrame) -> DataFrame:
+    """One row per line of each document (columns pos, raw), document columns kept."""
+    keep = [c for c in docs.columns if c != "content"]
+    return docs.select(*keep, F.posexplode(F.split(decoded_text(), LINE_BREAK)).alias("pos", "raw"))
+
+
+def line_state_records(lines: DataFrame) -> DataFrame:
+    """Records from exploded CMP lines (columns pos, raw and document metadata).
+
+    Rows may also carry a finished record in a ``rec`` column (other formats
+    travelling through the same pipeline); those pass through unchanged.
+    """
+    if "rec" not in lines.columns:
+        lines = lines.withColumn("rec", F.lit(None))
+    line = py_strip("raw")
     opener = F.lit(False)
     for o in LINE_OPENERS:
         opener = opener | line.startswith(o)
@@ -124,18 +132,18 @@ def cmp_line_records(files: DataFrame) -> DataFrame:
     desc_val = F.when(
         plain & line.startswith(DESCRIPTION_LINE), F.regexp_extract(line, r'^description "([^"]*)', 1)
     )
-    # Only lines that change state or yield a row travel through the shuffle;
-    # the first line of every document stays to carry the document's record.
+    # Only lines that change state or yield a row go on; the first line of
+    # every document stays to carry the document's own record.
     marked = lines.select(
         "path", "dat_filename", "platform", "category", "system", "length",
-        "modification_time", "content_md5", "pos",
+        "modification_time", "content_md5", "pos", "rec",
         F.when(opener, 1).when(closer, 0).alias("event"),
         name_val.alias("name_val"),
         desc_val.alias("desc_val"),
         F.when(is_rom, line).alias("rom_line"),
     ).filter(
-        F.col("event").isNotNull() | F.col("name_val").isNotNull() | F.col("desc_val").isNotNull()
-        | F.col("rom_line").isNotNull() | (F.col("pos") == 0)
+        F.col("rec").isNotNull() | F.col("event").isNotNull() | F.col("name_val").isNotNull()
+        | F.col("desc_val").isNotNull() | F.col("rom_line").isNotNull() | (F.col("pos") == 0)
     )
     by_doc = Window.partitionBy("path").orderBy("pos")
     segmented = marked.withColumn(
@@ -161,10 +169,18 @@ def cmp_line_records(files: DataFrame) -> DataFrame:
     rom = _rom_values(F.col("rom_line"))
     row = _row_record(F.coalesce("cur_name", F.lit("Unknown")), F.coalesce("cur_desc", F.lit("")), rom)
     out = counted.select(
+        "rec",
         F.when(F.col("is_row"), row).alias("row_rec"),
         F.when(F.col("pos") == 0, _file_record(F.col("file_rows"))).alias("file_rec"),
     )
-    return out.select(F.explode(F.array_compact(F.array("row_rec", "file_rec"))).alias("r")).select("r.*")
+    return out.select(
+        F.explode(F.array_compact(F.array("rec", "row_rec", "file_rec"))).alias("r")
+    ).select("r.*")
+
+
+def cmp_line_records(files: DataFrame) -> DataFrame:
+    """Records of CMP documents read line by line."""
+    return line_state_records(cmp_lines(files.select(*_document_columns(files), "content")))
 
 
 BLOCK_ROM_NAME_PATTERN = rf'(?i)name{_WS}+"([^\n]*?)"'

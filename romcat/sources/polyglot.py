@@ -1,10 +1,12 @@
 """Mixed folders: each document parsed by its sniffed format.
 
-The plan has two branches over the listing.  The narrow branch sniffs every
-document, parses XML documents in place and records unknown ones as rejects;
-the CMP branch explodes parenthesised-text documents into lines and shuffles
-them once by path for the line-state windows.  Their record streams are united
-by name.
+Documents are first hash-partitioned by path: one shuffle of whole documents,
+which spreads them over all tasks however few splits the listing arrives in.
+Two branches read that one exchange (Spark reuses it, so the listing is
+scanned once): the XML branch sniffs and parses documents in place and records
+unknown ones as rejects; the CMP branch explodes documents into lines whose
+per-document windows are already co-located by the path partitioning, so no
+line ever crosses the network.  The record streams are united by name.
 """
 
 from __future__ import annotations
@@ -12,41 +14,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from romcat.functions.hashes import content_md5
-from romcat.functions.text import basename
-from romcat.sources.cmp_scan import cmp_block_records, cmp_line_records
+from pyspark.sql import Column
+
+from romcat.sources.cmp_scan import LINE_BREAK, cmp_block_records, decoded_text, line_state_records
 from romcat.sources.detect import format_of
 from romcat.sources.records import (
     RECORD_COLUMNS,
+    RECORD_SCHEMA,
     UNKNOWN_FORMAT,
     catalog_rows,
     explode_records,
     record,
 )
-from romcat.sources.xml_scan import xml_records
+from romcat.sources.xml_scan import document_columns, with_xml_records
 
 LINE_DIALECT = "line"
 BLOCK_DIALECT = "block"
 
 
-def _with_format(files: DataFrame) -> DataFrame:
-    return files.select("path", "length", "modification_time", "content", format_of("content").alias("fmt"))
+def document_partitions(spark) -> int:
+    """Partitions documents are spread over: the session's shuffle partitions.
+
+    A fixed count keeps adaptive execution from merging the (CPU-heavy) parse
+    of a small listing into a few tasks; at scale the setting grows with data.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def unknown_records(files: DataFrame) -> DataFrame:
-    """One reject record per document of unknown format."""
-    rec = record(
+def unknown_record() -> Column:
+    """The reject record of a document of unknown format."""
+    return record(
         kind=F.lit("reject"),
         path=F.col("path"),
         fmt=F.lit("unknown"),
-        dat_filename=basename("path"),
+        dat_filename=F.col("dat_filename"),
         error_class=F.lit(UNKNOWN_FORMAT),
         rows=F.lit(0),
         length=F.col("length"),
         modification_time=F.col("modification_time"),
-        content_md5=content_md5("content"),
+        content_md5=F.col("content_md5"),
     )
-    return explode_records(files, F.array(rec))
 
 
 def scan_records(files: DataFrame, dialect: str = LINE_DIALECT) -> DataFrame:
@@ -58,17 +65,39 @@ def scan_records(files: DataFrame, dialect: str = LINE_DIALECT) -> DataFrame:
     """
     if dialect not in (LINE_DIALECT, BLOCK_DIALECT):
         raise ValueError(f"unknown dialect {dialect!r}")
-    sniffed = _with_format(files)
-    elements = ("game", "machine") if dialect == LINE_DIALECT else ("game",)
-    xml = xml_records(sniffed.filter(F.col("fmt") == "xml"), elements)
-    unknown = unknown_records(sniffed.filter(F.col("fmt") == "unknown"))
-    cmp_files = _with_format(files).filter(F.col("fmt") == "cmp")
-    cmp = cmp_line_records(cmp_files) if dialect == LINE_DIALECT else cmp_block_records(cmp_files)
-    return (
-        xml.select(*RECORD_COLUMNS)
-        .unionByName(unknown.select(*RECORD_COLUMNS))
-        .unionByName(cmp.select(*RECORD_COLUMNS))
+    spread = files.select("path", "length", "modification_time", "content").repartition(
+        document_partitions(files.sparkSession), "path"
+    )
+    docs = spread.select(*document_columns(), format_of("content").alias("fmt"))
+    fmt = F.col("fmt")
+    if dialect == BLOCK_DIALECT:
+        return _block_dialect_records(docs)
+    with_xml = with_xml_records(docs, ("game", "machine"), only_when=fmt == "xml")
+    recs = F.coalesce(
+        F.col("recs"), F.when(fmt == "unknown", F.array(unknown_record())), F.array()
+    )
+    lines = F.when(fmt == "cmp", F.split(decoded_text(), LINE_BREAK)).otherwise(F.array())
+    items = F.concat(
+        F.transform(recs, lambda r: F.struct(r.alias("rec"), F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("raw"))),
+        F.transform(lines, lambda x, i: F.struct(F.lit(None).cast(RECORD_SCHEMA).alias("rec"), i.alias("pos"), x.alias("raw"))),
     )
+    meta = ["path", "dat_filename", "platform", "category", "system", "length", "modification_time", "content_md5"]
+    exploded = with_xml.select(*meta, F.explode(items).alias("it")).select(*meta, "it.rec", "it.pos", "it.raw")
+    return line_state_records(exploded).select(*RECORD_COLUMNS)
+
+
+def _block_dialect_records(docs: DataFrame) -> DataFrame:
+    """Older dialects: XML games under the root only, CMP by bracket-matched blocks.
+
+    The two formats are parsed in separate branches (the block matcher needs
+    its own windows and a join back to the document text).
+    """
+    fmt = F.col("fmt")
+    with_xml = with_xml_records(docs, ("game",), only_when=fmt == "xml")
+    recs = F.coalesce(F.col("recs"), F.when(fmt == "unknown", F.array(unknown_record())), F.array())
+    narrow = explode_records(with_xml, recs)
+    cmp = cmp_block_records(docs.filter(fmt == "cmp").select("path", "length", "modification_time", "content"))
+    return narrow.select(*RECORD_COLUMNS).unionByName(cmp.select(*RECORD_COLUMNS))
 
 
 def polyglot_rows(files: DataFrame, dialect: str = LINE_DIALECT) -> DataFrame:

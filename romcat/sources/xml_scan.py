@@ -47,27 +47,25 @@ def _description(d: Column) -> Column:
     return F.when(d.isNull(), F.lit("")).when(d == "", F.lit(None)).otherwise(d)
 
 
-def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine")) -> DataFrame:
-    """Records of XML documents (columns path, length, modification_time, content).
+def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "machine"),
+                     only_when: Column | None = None) -> DataFrame:
+    """Add ``recs``, the record array of each XML document (empty elsewhere).
 
-    ``elements`` picks the element names that hold games: ('game', 'machine')
-    for the current dialect, ('game',) for the older one.
+    ``docs`` has path, length, modification_time, content and the document's
+    path metadata columns (dat_filename, platform, category, system,
+    content_md5).  ``elements`` picks the element names that hold games:
+    ('game', 'machine') for the current dialect, ('game',) for the older one.
+    ``only_when`` restricts parsing to the documents it holds true for.
     """
-    meta = path_metadata_columns("path")
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    parsed = files.select(
-        "path",
-        "length",
-        "modification_time",
-        content_md5("content").alias("content_md5"),
-        *[c.alias(n) for n, c in meta.items()],
-        text.alias("text"),
-    ).select(
+    cond = only_when if only_when is not None else F.lit(True)
+    text = F.when(cond, F.try_validate_utf8(F.col("content").cast("string")))
+    parsed = docs.select(
         "*",
-        F.from_xml("text", DOCUMENT_SCHEMA, XML_OPTIONS).alias("doc"),
-        py_strip("text").endswith(">").alias("closed"),
+        F.when(cond, F.from_xml(text, DOCUMENT_SCHEMA, XML_OPTIONS)).alias("_doc"),
+        F.when(cond, py_strip(text).endswith(">")).alias("_closed"),
+        text.isNull().alias("_invalid"),
     )
-    games = F.concat(*[F.coalesce(F.col("doc")[e], F.array()) for e in elements])
+    games = F.concat(*[F.coalesce(F.col("_doc")[e], F.array()) for e in elements])
     flat = parsed.select(
         "*",
         F.flatten(
@@ -82,32 +80,29 @@ def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine"
                     ),
                 ),
             )
-        ).alias("roms"),
+        ).alias("_roms"),
     )
     malformed = (
-        F.col("text").isNull()
-        | F.col("doc").isNull()
-        | F.col("doc")[CORRUPT].isNotNull()
-        | ~F.coalesce(F.col("closed"), F.lit(False))
+        F.col("_invalid")
+        | F.col("_doc").isNull()
+        | F.col("_doc")[CORRUPT].isNotNull()
+        | ~F.coalesce(F.col("_closed"), F.lit(False))
     )
-    bad_size = F.exists("roms", lambda r: parse_size(r["_size"]).isNull())
+    bad_size = F.exists("_roms", lambda r: parse_size(r["_size"]).isNull())
     classified = flat.select(
-        "*", F.when(malformed, F.lit(MALFORMED_XML)).when(bad_size, F.lit(BAD_SIZE)).alias("err")
+        "*", F.when(malformed, F.lit(MALFORMED_XML)).when(bad_size, F.lit(BAD_SIZE)).alias("_err")
     )
-    ok = F.col("err").isNull()
-    common = {
-        "path": F.col("path"),
-        "fmt": F.lit("xml"),
-        "dat_filename": F.col("dat_filename"),
-        "length": F.col("length"),
-        "modification_time": F.col("modification_time"),
-        "content_md5": F.col("content_md5"),
-    }
+    ok = F.col("_err").isNull()
     file_record = record(
         kind=F.when(ok, F.lit("file")).otherwise(F.lit("reject")),
-        error_class=F.col("err"),
-        rows=F.when(ok, F.size("roms")).otherwise(F.lit(0)),
-        **common,
+        path=F.col("path"),
+        fmt=F.lit("xml"),
+        dat_filename=F.col("dat_filename"),
+        error_class=F.col("_err"),
+        rows=F.when(ok, F.size("_roms")).otherwise(F.lit(0)),
+        length=F.col("length"),
+        modification_time=F.col("modification_time"),
+        content_md5=F.col("content_md5"),
     )
 
     def row_record(r: Column) -> Column:
@@ -132,8 +127,28 @@ def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine"
             system=F.col("system"),
         )
 
-    rows = F.when(ok, F.transform("roms", row_record)).otherwise(F.array())
-    return explode_records(classified, F.concat(F.array(file_record), rows))
+    rows = F.when(ok, F.transform("_roms", row_record)).otherwise(F.array())
+    recs = F.when(cond, F.concat(F.array(file_record), rows))
+    return classified.select(*docs.columns, recs.alias("recs"))
+
+
+def document_columns() -> list[Column]:
+    """Listing columns plus the per-document metadata every record carries."""
+    meta = path_metadata_columns("path")
+    return [
+        F.col("path"),
+        F.col("length"),
+        F.col("modification_time"),
+        F.col("content"),
+        content_md5("content").alias("content_md5"),
+        *[c.alias(n) for n, c in meta.items()],
+    ]
+
+
+def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine")) -> DataFrame:
+    """Records of XML documents (columns path, length, modification_time, content)."""
+    docs = files.select(*document_columns())
+    return explode_records(with_xml_records(docs, elements), F.col("recs"))
 
 
 def xml_size_texts(files: DataFrame) -> DataFrame:
