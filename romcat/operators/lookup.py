@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ from romcat.functions.jaro import jaro_winkler_udf
 from romcat.functions.text import clean_filename
 from romcat.operators.catalog import ORDER_COLUMNS, order_key
 from romcat.operators.fuzzy_tiles import SCORE_DIGITS, best_in_tile
-from romcat.session import ship_package
+from romcat.session import checkpointed, ship_package
 
 HASH_TYPES = ("md5", "crc", "sha1")
 DEFAULT_THRESHOLD = 0.6
@@ -126,14 +126,14 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     exact = exact.filter(F.col("score") > threshold)
     rest = queries.join(exact.select("query"), "query", "left_anti")
     jw = jaro_winkler_udf()
-    blocked = (
+    blocked = checkpointed(
         rest.select("query", _block_key(F.col("query")).alias("b"))
         .join(names.select("game_name", _block_key(F.col("game_name")).alias("b")), "b")
         .select("query", "game_name", F.round(jw("game_name", "query"), SCORE_DIGITS).alias("score"))
         .filter(F.col("score") > threshold)
     )
     bars = blocked.groupBy("query").agg(F.max("score").alias("bar"))
-    pending = rest.join(bars, "query", "left")
+    pending = checkpointed(rest.join(bars, "query", "left"))
     n_pending = pending.count()
     n_names = names.count()
     if n_pending == 0 or n_names == 0:
@@ -141,16 +141,17 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     else:
         q_blocks = max(1, math.ceil(n_pending / QUERY_BLOCK))
         n_chunks = max(1, math.ceil(n_names / NAME_CHUNK))
+        n_tiles = q_blocks * n_chunks
         q_side = pending.select(
             "query", "bar",
             F.pmod(F.xxhash64("query"), F.lit(q_blocks)).cast("int").alias("qb"),
             F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1).cast("int"))).alias("nc"),
-        )
+        ).repartition(n_tiles, "qb", "nc")
         n_side = names.select(
             "game_name",
             F.pmod(F.xxhash64("game_name"), F.lit(n_chunks)).cast("int").alias("nc"),
             F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1).cast("int"))).alias("qb"),
-        )
+        ).repartition(n_tiles, "qb", "nc")
 
         def tile(q_pdf, n_pdf):
             return best_in_tile(q_pdf, n_pdf, threshold, slack)
@@ -161,10 +162,13 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
             .applyInPandas(tile, _TILE_SCHEMA)
         )
     found = exact.unionByName(blocked).unionByName(tiles)
-    top = found.groupBy("query").agg(F.max("score").alias("top"))
-    return found.join(top, "query").filter(F.col("score") == F.col("top")).select(
-        "query", "game_name", "score"
-    ).distinct()
+    per_query = Window.partitionBy("query")
+    return (
+        found.withColumn("top", F.max("score").over(per_query))
+        .filter(F.col("score") == F.col("top"))
+        .select("query", "game_name", "score")
+        .distinct()
+    )
 
 
 def fuzzy_matches(files: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD,
