@@ -161,6 +161,5 @@ def test_legacy_rows_follow_the_laws(spark, tables_dir):
     game_only = _rows(documents.xml_scan_game_only(spark, tables_dir))
     assert _rows(legacy) == block + game_only
     assert not (game_only - xml_all)
-    # A block-dialect row matches a line-dialect row unless its block spans
-    # lines in a way the line reader cannot follow.
-    assert sum((block - line).values()) <= sum(block.values())
+    # Every block-dialect row is also read by the line dialect.
+    assert not (block - line)
