@@ -1,8 +1,9 @@
 """How much of the catalogue a user's collection holds, and what changed.
 
-Catalogue rows with a null or empty MD5 can never match; they are kept out of
-the join and added back with their fixed outcome, so the many hash-less rows
-never meet in one join task under a null key.
+Catalogue rows with a null or empty MD5 can never match.  They still take part
+in the one outer join, under a salted key no hash can equal (a '~' prefix and a
+hash of the row), so the many hash-less rows spread over all join tasks instead
+of meeting in one under a null key, and the catalogue is read once.
 """
 
 from __future__ import annotations
@@ -20,13 +21,11 @@ def local_md5s(local_files: DataFrame) -> DataFrame:
 
 
 def _held_flags(catalog_distinct: DataFrame, held: DataFrame) -> DataFrame:
-    keyed = catalog_distinct.withColumn("md5n", normalized_hash("md5"))
-    with_hash = keyed.filter(F.col("md5n").isNotNull())
-    without = keyed.filter(F.col("md5n").isNull()).withColumn("have", F.lit(False))
-    flagged = with_hash.join(held.withColumn("have", F.lit(True)), "md5n", "left").withColumn(
-        "have", F.coalesce("have", F.lit(False))
-    )
-    return flagged.unionByName(without)
+    cols = catalog_distinct.columns
+    salted = F.concat(F.lit("~"), F.xxhash64(*cols).cast("string"))
+    keyed = catalog_distinct.withColumn("md5n", F.coalesce(normalized_hash("md5"), salted))
+    flagged = keyed.join(held.withColumn("have", F.lit(True)), "md5n", "left")
+    return flagged.withColumn("have", F.coalesce("have", F.lit(False)))
 
 
 def completeness(catalog: DataFrame, local_files: DataFrame) -> DataFrame:
