@@ -11,7 +11,7 @@ from romcat.plans.store import CatalogStore, _exists, utc_now
 from romcat.session import scratch_folder
 from romcat.sources.listing import candidates
 from romcat.sources.polyglot import LINE_DIALECT, scan_records
-from romcat.streaming.common import listing_stream, run_until_drained, stream_tag
+from romcat.streaming.common import run_until_drained, source_stream, stream_tag
 
 
 def _committed_batch(store: CatalogStore, suffix: str) -> bool:
@@ -35,14 +35,17 @@ def batch_writer(store: CatalogStore, tag: str, dialect: str = LINE_DIALECT):
 
 
 def run_stream_ingest(store: CatalogStore, source: str, checkpoint: str | None = None,
-                      max_files_per_trigger: int | None = None, dialect: str = LINE_DIALECT) -> str:
-    """Ingest every listing file not seen yet under ``source`` into the store.
+                      max_files_per_trigger: int | None = None, dialect: str = LINE_DIALECT,
+                      source_format: str = "listing") -> str:
+    """Ingest every file not seen yet under ``source`` into the store.
 
-    Returns the checkpoint folder; run again with it to pick up new files only.
+    ``source_format`` is 'listing' (Parquet listing files) or 'documents' (a
+    live folder of catalogue documents).  Returns the checkpoint folder; run
+    again with it to pick up new files only.
     """
     spark = store.spark
     checkpoint = checkpoint or scratch_folder(spark, "ingest-stream-checkpoint")
-    stream = listing_stream(spark, source, max_files_per_trigger)
+    stream = source_stream(spark, source, source_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(batch_writer(store, stream_tag(checkpoint), dialect))
     run_until_drained(writer, checkpoint)
     return checkpoint
@@ -57,7 +60,7 @@ def batch_platform_counts(store: CatalogStore) -> DataFrame:
 
 
 def run_platform_counts(store: CatalogStore, source: str, counts_root: str, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, source_format: str = "listing") -> DataFrame:
     """Stream documents into the store and keep running per-platform counts.
 
     Every micro-batch appends its own counts (rows and distinct documents per
@@ -81,7 +84,7 @@ def run_platform_counts(store: CatalogStore, source: str, counts_root: str, chec
         )
         counts.write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id:012d}-{tag}")
 
-    stream = listing_stream(spark, source, max_files_per_trigger)
+    stream = source_stream(spark, source, source_format, max_files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
     return platform_totals(spark, counts_root)
 

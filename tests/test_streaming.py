@@ -106,3 +106,21 @@ def test_stream_identify_equals_batch(spark, tmp_path, tables_dir):
 def test_stream_reads_listing_schema(spark, tables_dir):
     s = listing_stream(spark, inputs.table_glob(tables_dir, "dat_files"))
     assert s.isStreaming and s.schema == LISTING_SCHEMA
+
+
+def test_stream_from_a_live_folder_of_documents(spark, tmp_path, tables_dir):
+    from romcat.plans import ingest
+    from romcat.sources.listing import read_folder
+
+    rows = spark.read.parquet(os.path.join(tables_dir, "dat_files.parquet")).select("path", "content").collect()
+    folder = tmp_path / "docs"
+    for r in rows:
+        target = folder / r.path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r.content))
+    streamed = CatalogStore(spark, str(tmp_path / "streamed"))
+    run_stream_ingest(streamed, str(folder), str(tmp_path / "ck"), source_format="documents")
+    batch = CatalogStore(spark, str(tmp_path / "batch"))
+    ingest.ingest_batch(batch, read_folder(spark, str(folder)))
+    assert _rows(streamed.catalogue()) == _rows(batch.catalogue())
+    assert streamed.catalogue().count() == documents.polyglot_scan(spark, tables_dir).count()
