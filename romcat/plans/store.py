@@ -190,14 +190,6 @@ class CatalogStore:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def empty_catalogue(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CATALOG_SCHEMA)
-
-
-def store_at(spark: SparkSession, root: str) -> CatalogStore:
-    return CatalogStore(spark, root)
-
-
 def new_store(spark: SparkSession, purpose: str = "store") -> CatalogStore:
     """A store in a fresh folder under the shared checkpoint folder."""
     from romcat.session import scratch_folder
@@ -205,4 +197,4 @@ def new_store(spark: SparkSession, purpose: str = "store") -> CatalogStore:
     return CatalogStore(spark, scratch_folder(spark, purpose))
 
 
-__all__ = ["CatalogStore", "empty_catalogue", "new_load_id", "new_store", "store_at"]
+__all__ = ["CatalogStore", "new_load_id", "new_store"]

@@ -51,14 +51,6 @@ def run_stream_ingest(store: CatalogStore, source: str, checkpoint: str | None =
     return checkpoint
 
 
-def batch_platform_counts(store: CatalogStore) -> DataFrame:
-    """Per platform: catalogue rows and distinct source documents (store view)."""
-    rows = store.catalogue_with_source()
-    return rows.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("roms"), F.count_distinct("path").alias("files")
-    )
-
-
 def run_platform_counts(store: CatalogStore, source: str, counts_root: str, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None, source_format: str = "listing") -> DataFrame:
     """Stream documents into the store and keep running per-platform counts.

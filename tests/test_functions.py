@@ -1,7 +1,6 @@
 """Scalar functions on small rows built here, odd cases included."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from romcat.functions import jaro
 from romcat.functions.hashes import content_crc32, content_md5, content_sha1
