@@ -10,7 +10,7 @@ Jaro-Winkler score against the file's cleaned name, above a threshold:
 1. names and queries are de-duplicated;
 2. a query equal to a game name scores 1.0 and nothing can beat it (the score
    is 1.0 only for equal strings), so an equi-join settles those at once;
-3. for the other queries an equi-join on a blocking key (the first two words,
+3. for the other queries an equi-join on a blocking key (the first word,
    lower-cased) scores likely partners and gives each query a bar to beat;
 4. every remaining (query, name) pair is settled exactly by tiles: blocks of
    queries meet chunks of names in ``cogroup().applyInPandas``, where a lossless
@@ -40,6 +40,8 @@ DEFAULT_THRESHOLD = 0.6
 # Tile shape: queries per block and names per chunk.
 QUERY_BLOCK = 512
 NAME_CHUNK = 4096
+# Names per blocking key above which the key is not used for likely partners.
+BLOCK_LIMIT = 512
 # Lookup output columns (the row fields a caller sees), in order.
 LOOKUP_COLUMNS = ["rom_name", "title", "platform", "category", "release_year", "description",
                   "size", "md5", "status", "system"]
@@ -105,8 +107,8 @@ def hash_lookup(files: DataFrame, catalog: DataFrame, hash_type: str = "md5",
 
 
 def _block_key(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([0-9a-z]+)"), 1)
-    return F.when(F.size(words) > 0, F.array_join(F.slice(words, 1, 2), " "))
+    """First word, lower-cased: likely partners share it."""
+    return F.nullif(F.regexp_extract(F.lower(text), r"([0-9a-z]+)", 1), F.lit(""))
 
 
 def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -126,9 +128,15 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     exact = exact.filter(F.col("score") > threshold)
     rest = queries.join(exact.select("query"), "query", "left_anti")
     jw = jaro_winkler_udf()
+    # Likely partners share a blocking key.  Keys held by very many names are
+    # skipped here (their queries are still settled exactly by the tiles), so
+    # a common first word never becomes a hot join key.
+    keyed_names = names.select("game_name", _block_key(F.col("game_name")).alias("b")).filter(F.col("b").isNotNull())
+    usable = keyed_names.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= BLOCK_LIMIT)
     blocked = checkpointed(
         rest.select("query", _block_key(F.col("query")).alias("b"))
-        .join(names.select("game_name", _block_key(F.col("game_name")).alias("b")), "b")
+        .join(usable.select("b"), "b")
+        .join(keyed_names, "b")
         .select("query", "game_name", F.round(jw("game_name", "query"), SCORE_DIGITS).alias("score"))
         .filter(F.col("score") > threshold)
     )
