@@ -9,10 +9,13 @@ from romcat.functions.hashes import content_crc32, content_md5
 from romcat.functions.jaro import jaro_winkler_udf
 from romcat.functions.quality import match_quality as quality_of
 from romcat.functions.text import clean_filename as clean_name
-from romcat.jobs.inputs import DEFAULT_PLATFORM, local_files, staged_catalogue
+from romcat.jobs.inputs import DEFAULT_PLATFORM, local_files, staged_catalogue, table_glob
 from romcat.operators import lookup
+from romcat.operators.collection import local_duplicates as duplicates_of
 from romcat.plans.identify import identify_files
-from romcat.session import checkpointed, ship_package
+from romcat.plans.identify import rename_plan as plan_of
+from romcat.session import checkpointed, scratch_folder, ship_package
+from romcat.streaming.identify import run_stream_identify
 
 
 def file_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,10 +103,6 @@ def bulk_identify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_identify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from romcat.jobs.inputs import table_glob
-    from romcat.session import scratch_folder
-    from romcat.streaming.identify import run_stream_identify
-
     return run_stream_identify(
         staged_catalogue(spark, tables_dir), table_glob(tables_dir, "local_files"), scratch_folder(spark, "identified")
     )
@@ -198,3 +197,29 @@ SELECT path, match_type, dat_filename, game_name, rom_name, title, platform, siz
 UNMATCHED_LOCAL_FILES_SQL = _HYBRID + """
 SELECT path, length, h AS md5 FROM hybrid WHERE match_type = 'none'
 """
+
+
+def local_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates_of(local_files(spark, tables_dir))
+
+
+def rename_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_of(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir))
+
+
+LOCAL_DUPLICATES_SQL = """
+WITH h AS (SELECT path, md5(content) AS md5 FROM local_files)
+SELECT path, md5, count(*) OVER (PARTITION BY md5)::BIGINT AS copies FROM h
+QUALIFY count(*) OVER (PARTITION BY md5) > 1
+"""
+
+RENAME_PLAN_SQL = f"""
+WITH c AS ({_CAT}),
+     f AS (SELECT path, md5(content) AS h FROM local_files),
+     m AS (SELECT f.path, c.*, row_number() OVER (PARTITION BY f.path ORDER BY {_ORDER}) AS rn
+           FROM f JOIN c ON c.md5 = f.h WHERE c.md5 <> ''),
+     p AS (SELECT path, regexp_extract(path, '[^/]*$') AS current_name,
+                  trim(rom_name, chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS target_name, platform
+           FROM m WHERE rn = 1)
+SELECT * FROM p WHERE target_name IS NOT NULL AND target_name <> current_name
+"""

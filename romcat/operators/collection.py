@@ -61,3 +61,14 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         F.count(F.when(F.col("in_old") & F.col("in_new").isNull(), 1)).alias("removed"),
         F.count(F.when(F.col("in_old") & F.col("in_new"), 1)).alias("kept"),
     )
+
+
+def local_duplicates(local_files: DataFrame) -> DataFrame:
+    """Local files whose bytes equal another local file's: path, md5, copies.
+
+    Copies are counted with a map-side-combined aggregation and joined back,
+    so a content held by very many files never forms one huge group.
+    """
+    hashed = local_files.select("path", content_md5("content").alias("md5"))
+    copies = hashed.groupBy("md5").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return hashed.join(copies, "md5").select("path", "md5", "copies")
