@@ -141,7 +141,11 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
         .filter(F.col("score") > threshold)
     )
     bars = blocked.groupBy("query").agg(F.max("score").alias("bar"))
-    pending = checkpointed(rest.join(bars, "query", "left"))
+    pending = rest.join(bars, "query", "left")
+    if slack > 0:
+        # No score exceeds 1.0, so a bar within ``slack`` of it is already good enough.
+        pending = pending.filter(F.col("bar").isNull() | (F.col("bar") < 1.0 - slack))
+    pending = checkpointed(pending)
     n_pending = pending.count()
     n_names = names.count()
     if n_pending == 0 or n_names == 0:
