@@ -45,7 +45,7 @@ def parse_size(raw) -> Column:
         .cast("bigint")
     )
     first_digits = F.regexp_extract(s, r"([0-9]+)", 1)
-    plain = F.when(first_digits != "", F.try_multiply(first_digits.cast("bigint"), unit))
+    plain = F.when(first_digits != "", F.try_multiply(first_digits.try_cast("bigint"), unit))
     return (
         F.when(r.isNull() | (r == ""), F.lit(0).cast("bigint"))
         .when(s.startswith("0x") | s.startswith("$"), hex_value)

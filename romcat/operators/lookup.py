@@ -12,10 +12,13 @@ Jaro-Winkler score against the file's cleaned name, above a threshold:
    is 1.0 only for equal strings), so an equi-join settles those at once;
 3. for the other queries an equi-join on a blocking key (the first word,
    lower-cased) scores likely partners and gives each query a bar to beat;
-4. every remaining (query, name) pair is settled exactly by tiles: blocks of
-   queries meet chunks of names in ``cogroup().applyInPandas``, where a lossless
-   byte-multiset bound drops pairs that cannot reach the bar and the rest are
-   scored in vectorised batches.  Tiles write only per-query winners.
+4. every remaining (query, name) pair is settled exactly in tiles of queries
+   by names, where a lossless byte-multiset bound drops pairs that cannot reach
+   the bar and the rest are scored in vectorised batches.  When the unsettled
+   queries are few (their count and bytes are checked) they are broadcast and
+   each name partition is scored once in ``mapInPandas``; otherwise blocks of
+   queries meet chunks of names in ``cogroup().applyInPandas``.  Tiles write
+   only per-query winners.
 
 Ties on the best score go to the first catalogue row in the fixed order.
 """
@@ -42,6 +45,9 @@ QUERY_BLOCK = 512
 NAME_CHUNK = 4096
 # Names per blocking key above which the key is not used for likely partners.
 BLOCK_LIMIT = 512
+# Unsettled queries up to these bounds are broadcast instead of tiled.
+BROADCAST_QUERIES = 200_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 # Lookup output columns (the row fields a caller sees), in order.
 LOOKUP_COLUMNS = ["rom_name", "title", "platform", "category", "release_year", "description",
                   "size", "md5", "status", "system"]
@@ -150,29 +156,10 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     n_names = names.count()
     if n_pending == 0 or n_names == 0:
         tiles = spark.createDataFrame([], _TILE_SCHEMA)
+    elif n_pending <= BROADCAST_QUERIES and _text_bytes(pending, "query") <= BROADCAST_BYTES:
+        tiles = _scan_names_with_broadcast_queries(pending, names, n_names, threshold, slack)
     else:
-        q_blocks = max(1, math.ceil(n_pending / QUERY_BLOCK))
-        n_chunks = max(1, math.ceil(n_names / NAME_CHUNK))
-        n_tiles = q_blocks * n_chunks
-        q_side = pending.select(
-            "query", "bar",
-            F.pmod(F.xxhash64("query"), F.lit(q_blocks)).cast("int").alias("qb"),
-            F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1).cast("int"))).alias("nc"),
-        ).repartition(n_tiles, "qb", "nc")
-        n_side = names.select(
-            "game_name",
-            F.pmod(F.xxhash64("game_name"), F.lit(n_chunks)).cast("int").alias("nc"),
-            F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1).cast("int"))).alias("qb"),
-        ).repartition(n_tiles, "qb", "nc")
-
-        def tile(q_pdf, n_pdf):
-            return best_in_tile(q_pdf, n_pdf, threshold, slack)
-
-        tiles = (
-            q_side.groupBy("qb", "nc")
-            .cogroup(n_side.groupBy("qb", "nc"))
-            .applyInPandas(tile, _TILE_SCHEMA)
-        )
+        tiles = _tiles(pending, names, n_pending, n_names, threshold, slack)
     found = exact.unionByName(blocked).unionByName(tiles)
     per_query = Window.partitionBy("query")
     return (
@@ -183,6 +170,58 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     )
 
 
+def _text_bytes(df: DataFrame, column: str) -> int:
+    return df.agg(F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first()[0]
+
+
+def _scan_names_with_broadcast_queries(pending: DataFrame, names: DataFrame, n_names: int,
+                                       threshold: float, slack: float) -> DataFrame:
+    """Few unsettled queries: broadcast them (size checked by the caller) and
+    stream every name partition through the tile scorer once."""
+    spark = pending.sparkSession
+    queries = spark.sparkContext.broadcast(pending.select("query", "bar").toPandas())
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(n_names / NAME_CHUNK))
+
+    def score(batches):
+        import pandas as pd
+
+        q_all = queries.value
+        for batch in batches:
+            for start in range(0, len(batch), NAME_CHUNK):
+                chunk = batch.iloc[start:start + NAME_CHUNK]
+                for q0 in range(0, len(q_all), QUERY_BLOCK):
+                    out = best_in_tile(q_all.iloc[q0:q0 + QUERY_BLOCK], chunk, threshold, slack)
+                    if len(out):
+                        yield out
+        yield pd.DataFrame({"query": pd.Series(dtype=str), "game_name": pd.Series(dtype=str),
+                            "score": pd.Series(dtype="float64")})
+
+    return names.select("game_name").repartition(partitions).mapInPandas(score, _TILE_SCHEMA)
+
+
+def _tiles(pending: DataFrame, names: DataFrame, n_pending: int, n_names: int,
+           threshold: float, slack: float) -> DataFrame:
+    """Many unsettled queries: blocks of queries meet chunks of names in tiles."""
+    q_blocks = max(1, math.ceil(n_pending / QUERY_BLOCK))
+    n_chunks = max(1, math.ceil(n_names / NAME_CHUNK))
+    n_tiles = q_blocks * n_chunks
+    q_side = pending.select(
+        "query", "bar",
+        F.pmod(F.xxhash64("query"), F.lit(q_blocks)).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1).cast("int"))).alias("nc"),
+    ).repartition(n_tiles, "qb", "nc")
+    n_side = names.select(
+        "game_name",
+        F.pmod(F.xxhash64("game_name"), F.lit(n_chunks)).cast("int").alias("nc"),
+        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1).cast("int"))).alias("qb"),
+    ).repartition(n_tiles, "qb", "nc")
+
+    def tile(q_pdf, n_pdf):
+        return best_in_tile(q_pdf, n_pdf, threshold, slack)
+
+    return q_side.groupBy("qb", "nc").cogroup(n_side.groupBy("qb", "nc")).applyInPandas(tile, _TILE_SCHEMA)
+
+
 def fuzzy_matches(files: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                   platform: str | None = None, slack: float = 0.0) -> DataFrame:
     """Per local file with a fuzzy match: path, score and ``best`` (chosen row)."""

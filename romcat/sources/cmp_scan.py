@@ -58,7 +58,7 @@ def _rom_values(body: Column) -> dict[str, Column]:
     size = F.regexp_extract(body, SIZE_PATTERN, 1)
     return {
         "rom_name": F.regexp_extract(body, ROM_NAME_PATTERN, 1),
-        "size": F.when(size != "", size.cast("bigint")).otherwise(F.lit(0)),
+        "size": F.when(size != "", size.try_cast("bigint")).otherwise(F.lit(0)),
         "crc": hex_of(CRC_PATTERN),
         "md5": hex_of(MD5_PATTERN),
         "sha1": hex_of(SHA1_PATTERN),

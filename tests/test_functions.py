@@ -21,6 +21,7 @@ SIZES = [
     ("512 bytes", 512), ("", 0), (None, 0), ("None", None), ("0xZZZ", None), ("$", None),
     ("0x", None), ("abc", None), ("\t7\t", 7), ("0x7fffffffffffffff", 9223372036854775807),
     ("0x8000000000000000", None), ("12k", 12288), ("3m", 3145728), ("1g", 1073741824),
+    ("99999999999999999999", None), ("9999999999 gb", None),
 ]
 
 

@@ -57,3 +57,14 @@ CASES = {
 def test_job_matches_reference_sql(spark, tables_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, name)
+
+
+@pytest.mark.parametrize("tables_dir", dataset_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
+def test_fuzzy_lookup_through_many_small_tiles(spark, tables_dir, monkeypatch):
+    """The tiled plan (used when unsettled queries are many) gives the same answer."""
+    from romcat.operators import lookup
+
+    monkeypatch.setattr(lookup, "BROADCAST_QUERIES", 0)
+    monkeypatch.setattr(lookup, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(lookup, "NAME_CHUNK", 64)
+    assert_same(identify.fuzzy_lookup(spark, tables_dir), duck(tables_dir), identify.FUZZY_LOOKUP_SQL, "tiled")
