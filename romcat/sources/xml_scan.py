@@ -28,6 +28,8 @@ _GAME = T.StructType(
     ]
 )
 CORRUPT = "_corrupt_record"
+# Elements that hold games in a document.
+ALL_GAME_ELEMENTS = ("game", "machine")
 DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("game", T.ArrayType(_GAME)),
@@ -66,6 +68,7 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
         text.isNull().alias("_invalid"),
     )
     games = F.concat(*[F.coalesce(F.col("_doc")[e], F.array()) for e in elements])
+    every_game = F.concat(*[F.coalesce(F.col("_doc")[e], F.array()) for e in ALL_GAME_ELEMENTS])
     flat = parsed.select(
         "*",
         F.flatten(
@@ -81,6 +84,11 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
                 ),
             )
         ).alias("_roms"),
+        # Sizes are checked on every rom of the document, whichever elements
+        # give rows, so both dialects reject the same documents.
+        F.flatten(
+            F.transform(every_game, lambda g: F.transform(F.coalesce(g["rom"], F.array()), lambda r: r["_size"]))
+        ).alias("_sizes"),
     )
     malformed = (
         F.col("_invalid")
@@ -88,7 +96,7 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
         | F.col("_doc")[CORRUPT].isNotNull()
         | ~F.coalesce(F.col("_closed"), F.lit(False))
     )
-    bad_size = F.exists("_roms", lambda r: parse_size(r["_size"]).isNull())
+    bad_size = F.exists("_sizes", lambda size: parse_size(size).isNull())
     classified = flat.select(
         "*", F.when(malformed, F.lit(MALFORMED_XML)).when(bad_size, F.lit(BAD_SIZE)).alias("_err")
     )

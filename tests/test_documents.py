@@ -84,6 +84,15 @@ def test_xml_edge_cases(spark):
     assert older == set(rows) - {"board.rom"}
 
 
+def test_machine_size_rejects_in_both_dialects(spark):
+    doc = (b'<?xml version="1.0"?><datafile><game name="g"><rom name="ok.bin" size="1"/></game>'
+           b'<machine name="m"><rom name="bad.bin" size="abc"/></machine></datafile>')
+    files = _listing(spark, [("/dats/S/mixed.dat", doc)])
+    for dialect in ("line", BLOCK_DIALECT):
+        recs = scan_records(files, dialect).collect()
+        assert [(r.kind, r.error_class) for r in recs] == [("reject", "BAD_SIZE")]
+
+
 def test_rejects_and_same_basenames(spark, tmp_path):
     docs = [
         ("/dats/S/truncated.DAT", XML_TRUNCATED),
