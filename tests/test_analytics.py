@@ -99,3 +99,20 @@ def test_fuzzy_approx_contract(spark, data_dir):
     for p, s in zip(paths, scores):
         assert round(s, 9) == round(approx[p][1], 9)
         assert approx[p][1] > 0.6 and approx[p][1] >= exact[p] - 0.05
+
+
+def test_game_groups_on_a_long_chain(spark):
+    from romcat.operators.components import game_groups
+    from romcat.schema import CATALOG_SCHEMA
+
+    # Made-up catalogue: game k shares one ROM hash with game k+1, and the
+    # smallest name sits at the far end of the chain.
+    n = 120
+    rows = []
+    for k in range(n):
+        name = f"{n - 1 - k:03d}"
+        for h in (k, k + 1):
+            rows.append(("chain.dat", "P", "C", name, name, None, "", f"r{h}", 1, "", f"{h:032x}", "", "good", ""))
+    rows.append(("chain.dat", "P", "C", "alone", "alone", None, "", "x", 1, "", None, "", "good", ""))
+    got = {(r.game_name, r.group_game_name, r.size) for r in game_groups(spark.createDataFrame(rows, CATALOG_SCHEMA)).collect()}
+    assert got == {(f"{i:03d}", "000", n) for i in range(n)} | {("alone", "alone", 1)}
