@@ -32,13 +32,22 @@ LINE_DIALECT = "line"
 BLOCK_DIALECT = "block"
 
 
-def document_partitions(spark) -> int:
-    """Partitions documents are spread over: the session's shuffle partitions.
+# Document bytes one parse task should receive at most.
+DOCUMENT_BYTES_PER_TASK = 128 * 1024 * 1024
 
-    A fixed count keeps adaptive execution from merging the (CPU-heavy) parse
-    of a small listing into a few tasks; at scale the setting grows with data.
+
+def document_partitions(files: DataFrame) -> int:
+    """Partitions the documents are spread over.
+
+    At least the session's shuffle partitions, so a small listing still keeps
+    every core busy (adaptive execution does not merge an explicit count), and
+    enough that no task gets more than 128 MiB of documents.  The total comes
+    from the ``length`` column alone.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = files.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    return max(floor, -(-int(total) // DOCUMENT_BYTES_PER_TASK))
 
 
 def unknown_record() -> Column:
@@ -66,7 +75,7 @@ def scan_records(files: DataFrame, dialect: str = LINE_DIALECT) -> DataFrame:
     if dialect not in (LINE_DIALECT, BLOCK_DIALECT):
         raise ValueError(f"unknown dialect {dialect!r}")
     spread = files.select("path", "length", "modification_time", "content").repartition(
-        document_partitions(files.sparkSession), "path"
+        document_partitions(files), "path"
     )
     docs = spread.select(*document_columns(), format_of("content").alias("fmt"))
     fmt = F.col("fmt")
