@@ -21,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from romcat.functions.hashes import content_md5
-from romcat.functions.text import WS_CLASS, path_metadata_columns, py_strip, release_year, title_of
-from romcat.sources.records import record
+from romcat.functions.text import WS_CLASS, py_strip, release_year, title_of
+from romcat.sources.records import document_columns, record
 
 _WS = f"[{WS_CLASS}]"
 # Attribute patterns of a rom entry (keywords in any case).
@@ -96,17 +95,6 @@ def _file_record(rows: Column) -> Column:
     )
 
 
-def _document_columns(files: DataFrame) -> list[Column]:
-    meta = path_metadata_columns("path")
-    return [
-        F.col("path"),
-        F.col("length"),
-        F.col("modification_time"),
-        content_md5("content").alias("content_md5"),
-        *[c.alias(n) for n, c in meta.items()],
-    ]
-
-
 def cmp_lines(docs: DataFrame) -> DataFrame:
     """One row per line of each document (columns pos, raw), document columns kept."""
     keep = [c for c in docs.columns if c != "content"]
@@ -180,7 +168,7 @@ def line_state_records(lines: DataFrame) -> DataFrame:
 
 def cmp_line_records(files: DataFrame) -> DataFrame:
     """Records of CMP documents read line by line."""
-    return line_state_records(cmp_lines(files.select(*_document_columns(files), "content")))
+    return line_state_records(cmp_lines(files.select(*document_columns())))
 
 
 BLOCK_ROM_NAME_PATTERN = rf'(?i)name{_WS}+"([^\n]*?)"'
@@ -231,7 +219,7 @@ def _block_ranges(docs: DataFrame) -> DataFrame:
 
 def cmp_block_records(files: DataFrame) -> DataFrame:
     """Records of CMP documents read by bracket-matched game blocks."""
-    docs = files.select(*_document_columns(files), decoded_text().alias("text"))
+    docs = files.select(*document_columns(), decoded_text().alias("text")).drop("content")
     ranges = _block_ranges(docs)
     blocks = docs.join(ranges, "path", "left").select(
         "path", "dat_filename", "platform", "category", "system", "length", "modification_time", "content_md5",

@@ -24,9 +24,10 @@ from romcat.sources.records import (
     UNKNOWN_FORMAT,
     catalog_rows,
     explode_records,
+    document_columns,
     record,
 )
-from romcat.sources.xml_scan import document_columns, with_xml_records
+from romcat.sources.xml_scan import with_xml_records
 
 LINE_DIALECT = "line"
 BLOCK_DIALECT = "block"

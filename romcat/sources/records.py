@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from romcat.functions.hashes import content_md5
+from romcat.functions.text import path_metadata_columns
 from romcat.schema import CATALOG_SCHEMA
 
 RECORD_FIELDS = (
@@ -54,4 +56,16 @@ def explode_records(df: DataFrame, records: Column) -> DataFrame:
 
 def catalog_rows(records: DataFrame) -> DataFrame:
     """Catalogue rows of a record stream, with their source path and format."""
-    return records.filter(F.col("kind") == "row").select("path", "fmt", *CATALOG_SCHEMA.fieldNames())
\ No newline at end of file
+    return records.filter(F.col("kind") == "row").select("path", "fmt", *CATALOG_SCHEMA.fieldNames())
+
+def document_columns() -> list[Column]:
+    """Listing columns plus the per-document metadata every record carries."""
+    meta = path_metadata_columns("path")
+    return [
+        F.col("path"),
+        F.col("length"),
+        F.col("modification_time"),
+        F.col("content"),
+        content_md5("content").alias("content_md5"),
+        *[c.alias(n) for n, c in meta.items()],
+    ]

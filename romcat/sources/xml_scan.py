@@ -2,8 +2,8 @@
 
 Each document row is parsed with ``from_xml`` against a declared schema of the
 document root; games (and machines) and their rom children are flattened with
-higher-order functions inside the same row.  The scan is narrow: no shuffle,
-each task parses its own documents.  A document contributes all of its rows or
+higher-order functions inside the same row, so parsing needs no shuffle of
+its own: each task parses the documents it holds.  A document contributes all of its rows or
 none: malformed XML or any unreadable size rejects the whole document.
 """
 
@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from romcat.functions.hashes import content_md5
 from romcat.functions.size import parse_size
-from romcat.functions.text import path_metadata_columns, py_strip, release_year, title_of
-from romcat.sources.records import BAD_SIZE, MALFORMED_XML, explode_records, record
+from romcat.functions.text import py_strip, release_year, title_of
+from romcat.sources.records import BAD_SIZE, MALFORMED_XML, document_columns, explode_records, record
 
 ROM_ATTRIBUTES = ("_name", "_size", "_crc", "_md5", "_sha1", "_status")
 _ROM = T.StructType([T.StructField(a, T.StringType()) for a in ROM_ATTRIBUTES])
@@ -140,19 +139,6 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
     return classified.select(*docs.columns, recs.alias("recs"))
 
 
-def document_columns() -> list[Column]:
-    """Listing columns plus the per-document metadata every record carries."""
-    meta = path_metadata_columns("path")
-    return [
-        F.col("path"),
-        F.col("length"),
-        F.col("modification_time"),
-        F.col("content"),
-        content_md5("content").alias("content_md5"),
-        *[c.alias(n) for n, c in meta.items()],
-    ]
-
-
 def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine")) -> DataFrame:
     """Records of XML documents (columns path, length, modification_time, content)."""
     docs = files.select(*document_columns())
