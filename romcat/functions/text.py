@@ -82,7 +82,7 @@ def release_tag(path) -> Column:
 
 
 def release_tag_of_text(text: str) -> str:
-    """The release rule applied to a root folder path given on the driver."""
+    """The release rule applied to a root folder path given as text."""
     import re
 
     last = text.rstrip("/").rsplit("/", 1)[-1]

@@ -85,7 +85,7 @@ def test_approx_quantiles_within_rank_error(spark, tables_dir):
             assert min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1), (p, q, v)
 
 
-def test_fuzzy_approx_contract(spark, data_dir):
+def test_fuzzy_approx_bounds(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     exact = {r.path: r.score for r in identify.fuzzy_lookup(spark, tables_dir).collect()}
     approx = {r.path: (r.game_name, r.score) for r in identify.fuzzy_lookup_approx(spark, tables_dir).collect()}

@@ -144,7 +144,7 @@ def test_staged_chunks_per_document(spark, tmp_path, tables_dir):
 
 def test_ingest_modes(spark, tmp_path, tables_dir):
     with pytest.raises(ValueError):
-        ingest.ingest(_store(tmp_path, "x"), inputs.documents(spark, tables_dir), "turbo")
+        ingest.ingest(_store(tmp_path, "x"), inputs.documents(spark, tables_dir), "express")
     staged = ingest.ingest(_store(tmp_path, "a"), inputs.documents(spark, tables_dir), "staged").first()
     direct = ingest.ingest(_store(tmp_path, "b"), inputs.documents(spark, tables_dir), "direct",
                            stream_source=inputs.table_glob(tables_dir, "dat_files")).first()
