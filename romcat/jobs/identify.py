@@ -47,28 +47,30 @@ def match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("path", "size", "crc", quality_of("size", "length", "crc", "file_crc").alias("quality"))
 
 
-def _hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.file_hashes(local_files(spark, tables_dir))
+def _hashes(spark: SparkSession, tables_dir: str, kinds=("md5", "crc")) -> DataFrame:
+    """File checksums, written once to the checkpoint folder so the content of
+    the collection is read a single time however many plan branches use them."""
+    return checkpointed(lookup.file_hashes(local_files(spark, tables_dir), kinds))
 
 
 def hash_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.hash_lookup(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir), "md5")
+    return lookup.hash_lookup(_hashes(spark, tables_dir, ("md5",)), staged_catalogue(spark, tables_dir), "md5")
 
 
 def hash_lookup_crc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.hash_lookup(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir), "crc")
+    return lookup.hash_lookup(_hashes(spark, tables_dir, ("crc",)), staged_catalogue(spark, tables_dir), "crc")
 
 
 def hash_lookup_sha1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.hash_lookup(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir), "sha1")
+    return lookup.hash_lookup(_hashes(spark, tables_dir, ("sha1",)), staged_catalogue(spark, tables_dir), "sha1")
 
 
 def hash_lookup_platform(spark: SparkSession, tables_dir: str, platform: str = DEFAULT_PLATFORM) -> DataFrame:
-    return lookup.hash_lookup(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir), "md5", platform)
+    return lookup.hash_lookup(_hashes(spark, tables_dir, ("md5",)), staged_catalogue(spark, tables_dir), "md5", platform)
 
 
 def hash_lookup_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.hash_lookup(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir), "md5",
+    return lookup.hash_lookup(_hashes(spark, tables_dir, ("md5",)), staged_catalogue(spark, tables_dir), "md5",
                               normalized=True)
 
 
@@ -88,12 +90,12 @@ def fuzzy_lookup_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_hybrid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hashes = checkpointed(_hashes(spark, tables_dir))
+    hashes = _hashes(spark, tables_dir)
     return lookup.resolve_hybrid(hashes, staged_catalogue(spark, tables_dir))
 
 
 def unmatched_local_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hashes = checkpointed(_hashes(spark, tables_dir))
+    hashes = _hashes(spark, tables_dir)
     r = lookup.resolve(hashes, staged_catalogue(spark, tables_dir))
     return r.filter(F.col("match_type") == "none").select("path", "length", F.col("file_md5").alias("md5"))
 
@@ -204,7 +206,7 @@ def local_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rename_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_of(_hashes(spark, tables_dir), staged_catalogue(spark, tables_dir))
+    return plan_of(_hashes(spark, tables_dir, ("md5",)), staged_catalogue(spark, tables_dir))
 
 
 LOCAL_DUPLICATES_SQL = """

@@ -58,19 +58,17 @@ _TILE_SCHEMA = T.StructType(
 )
 
 
-def file_hashes(local_files: DataFrame) -> DataFrame:
-    """path, length and the CRC32 / MD5 / SHA1 of each file's content.
+_CHECKSUMS = {"crc": content_crc32, "md5": content_md5, "sha1": content_sha1}
+
+
+def file_hashes(local_files: DataFrame, kinds: tuple[str, ...] = HASH_TYPES) -> DataFrame:
+    """path, length and the requested checksums (crc, md5, sha1) of each file.
 
     Plans that look files up more than once should materialise this small
-    table first (write it, or ``checkpoint()`` it), so content is read once.
+    table first (write it, or ``checkpoint()`` it), so content is read once;
+    asking only for the checksums needed keeps that pass cheap.
     """
-    return local_files.select(
-        "path",
-        "length",
-        content_crc32("content").alias("crc"),
-        content_md5("content").alias("md5"),
-        content_sha1("content").alias("sha1"),
-    )
+    return local_files.select("path", "length", *[_CHECKSUMS[k]("content").alias(k) for k in kinds])
 
 
 def best_rows_by(catalog: DataFrame, key: Column) -> DataFrame:
@@ -90,14 +88,20 @@ def hash_matches(files: DataFrame, catalog: DataFrame, hash_type: str = "md5",
     """Files with an exact hash match: path, file_hash and ``best``.
 
     ``files`` has path and a column named after ``hash_type`` holding the
-    file's own hash (see ``file_hashes``)."""
+    file's own hash (see ``file_hashes``).  The catalogue is first cut down to
+    rows whose hash some file has (a semi-join; Spark broadcasts the file side
+    when its size allows), so only matching rows are shuffled for the
+    best-row aggregation.
+    """
     if hash_type not in HASH_TYPES:
         raise ValueError(f"hash type must be one of {HASH_TYPES}, not {hash_type!r}")
     if platform is not None:
         catalog = catalog.filter(F.col("platform") == platform)
-    key = normalized_hash(hash_type) if normalized else F.col(hash_type)
-    best = best_rows_by(catalog, key)
     keyed = files.select("path", F.col(hash_type).alias("file_hash"))
+    wanted = keyed.select(F.col("file_hash").alias("key")).distinct()
+    key = normalized_hash(hash_type) if normalized else F.col(hash_type)
+    rows = catalog.select(key.alias("key"), order_key().alias("k")).join(wanted, "key", "left_semi")
+    best = rows.groupBy("key").agg(F.min("k").alias("best"))
     return keyed.join(best, keyed["file_hash"] == best["key"]).select("path", "file_hash", "best")
 
 
