@@ -231,7 +231,8 @@ def fuzzy_matches(files: DataFrame, catalog: DataFrame, threshold: float = DEFAU
     """Per local file with a fuzzy match: path, score and ``best`` (chosen row)."""
     if platform is not None:
         catalog = catalog.filter(F.col("platform") == platform)
-    name_rows = best_rows_by(catalog.filter(F.col("game_name").isNotNull()), F.col("game_name"))
+    # One best row per distinct name, written once: several plan branches use it.
+    name_rows = checkpointed(best_rows_by(catalog.filter(F.col("game_name").isNotNull()), F.col("game_name")))
     files = files.select("path", clean_filename("path").alias("query"))
     queries = files.select("query").distinct()
     names = name_rows.select(F.col("key").alias("game_name"))
