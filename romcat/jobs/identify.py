@@ -12,8 +12,10 @@ from romcat.functions.text import clean_filename as clean_name
 from romcat.jobs.inputs import DEFAULT_PLATFORM, local_files, staged_catalogue, table_glob
 from romcat.operators import lookup
 from romcat.operators.collection import local_duplicates as duplicates_of
+from romcat.operators.collection import platform_coverage as coverage_of
 from romcat.plans.identify import identify_files
 from romcat.plans.identify import rename_plan as plan_of
+from romcat.plans.identify import suspect_dumps as suspects_of
 from romcat.session import checkpointed, scratch_folder, ship_package
 from romcat.streaming.identify import run_stream_identify
 
@@ -201,6 +203,14 @@ SELECT path, length, h AS md5 FROM hybrid WHERE match_type = 'none'
 """
 
 
+def suspect_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suspects_of(bulk_identify_files(spark, tables_dir))
+
+
+def platform_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage_of(staged_catalogue(spark, tables_dir), local_files(spark, tables_dir))
+
+
 def local_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates_of(local_files(spark, tables_dir))
 
@@ -225,3 +235,14 @@ WITH c AS ({_CAT}),
            FROM m WHERE rn = 1)
 SELECT * FROM p WHERE target_name IS NOT NULL AND target_name <> current_name
 """
+
+PLATFORM_COVERAGE_SQL = f"""
+WITH h AS (SELECT DISTINCT platform, lower(trim(md5, {_TRIM})) AS m FROM rom_chunks
+           WHERE md5 IS NOT NULL AND lower(trim(md5, {_TRIM})) <> ''),
+     held AS (SELECT DISTINCT md5(content) AS m FROM local_files),
+     p AS (SELECT platform, count(*)::BIGINT AS distinct_md5,
+                  count(*) FILTER (WHERE m IN (SELECT m FROM held))::BIGINT AS held FROM h GROUP BY platform)
+SELECT a.platform, coalesce(p.distinct_md5, 0)::BIGINT AS distinct_md5, coalesce(p.held, 0)::BIGINT AS held,
+       (p.held / p.distinct_md5)::DOUBLE AS share
+FROM (SELECT DISTINCT platform FROM rom_chunks) a LEFT JOIN p ON a.platform = p.platform
+"""

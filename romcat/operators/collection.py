@@ -72,3 +72,24 @@ def local_duplicates(local_files: DataFrame) -> DataFrame:
     hashed = local_files.select("path", content_md5("content").alias("md5"))
     copies = hashed.groupBy("md5").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     return hashed.join(copies, "md5").select("path", "md5", "copies")
+
+
+def platform_coverage(catalog: DataFrame, local_files: DataFrame) -> DataFrame:
+    """Per platform: distinct normalised ROM MD5s, how many the collection
+    holds, and the held share (null when the platform has no hashes)."""
+    hashes = (
+        catalog.select("platform", normalized_hash("md5").alias("md5n"))
+        .filter(F.col("md5n").isNotNull())
+        .distinct()
+    )
+    flagged = hashes.join(local_md5s(local_files).withColumn("held", F.lit(1)), "md5n", "left")
+    per_platform = flagged.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("distinct_md5"), F.count("held").alias("held")
+    )
+    platforms = catalog.select("platform").distinct()
+    return platforms.join(per_platform, "platform", "left").select(
+        "platform",
+        F.coalesce("distinct_md5", F.lit(0)).cast("bigint").alias("distinct_md5"),
+        F.coalesce("held", F.lit(0)).cast("bigint").alias("held"),
+        (F.col("held") / F.col("distinct_md5")).cast("double").alias("share"),
+    )

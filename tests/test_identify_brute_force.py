@@ -152,3 +152,11 @@ def test_hash_lookup_variants_are_consistent(spark, data_dir):
     normalized = {r.path for r in identify.hash_lookup_normalized(spark, tables_dir).collect()}
     assert exact <= normalized
     assert catalog.count_all(spark, tables_dir).first().n == len(_catalogue(tables_dir))
+
+
+def test_suspect_dumps_are_the_fuzzy_identifications(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    bulk = {r.path: r for r in identify.bulk_identify_files(spark, tables_dir).collect() if r.match_type == "fuzzy"}
+    got = {r.path: r for r in identify.suspect_dumps(spark, tables_dir).collect()}
+    assert set(got) == set(bulk)
+    assert all((got[p].game_name, got[p].quality) == (bulk[p].game_name, bulk[p].quality) for p in got)

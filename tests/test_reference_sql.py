@@ -43,6 +43,7 @@ CASES = {
     "resume_pending": (loads.resume_pending, loads.RESUME_PENDING_SQL),
     "local_duplicates": (identify.local_duplicates, identify.LOCAL_DUPLICATES_SQL),
     "rename_plan": (identify.rename_plan, identify.RENAME_PLAN_SQL),
+    "platform_coverage": (identify.platform_coverage, identify.PLATFORM_COVERAGE_SQL),
     "metadata_get": (loads.metadata_get, loads.METADATA_GET_SQL),
     "metadata_upsert": (loads.metadata_upsert, loads.METADATA_UPSERT_SQL),
     "version_gate": (loads.version_gate, loads.VERSION_GATE_SQL),
