@@ -156,6 +156,16 @@ def wipe_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.table_sizes()
 
 
+def table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's tables as a user browsing it sees them: each table's
+    columns in order with their types, and its row count after loading the
+    staged catalogue and the ledger of loaded files."""
+    store = new_store(spark, "catalogue-schema")
+    tables.append_rows(store, staged_catalogue(spark, tables_dir), f"parquet:{table_path(tables_dir, 'rom_chunks')}")
+    import_basename_ledger(store, basename_ledger(spark, tables_dir))
+    return store.table_columns()
+
+
 
 def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per platform: MD5s added, removed and kept by the newly parsed documents

@@ -106,6 +106,7 @@ class CatalogStore:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(STORE_RECORD_SCHEMA).parquet(path)
         df = df.select(*STORE_RECORD_SCHEMA.fieldNames(), F.col("load_id").cast("string"), F.col("kind").cast("string"))
+        # The live load ids are one row per load run, never per catalogue row.
         return df.filter(F.col("kind") == kind).join(F.broadcast(self.live_loads()), "load_id", "left_semi")
 
     def write_records(self, records: DataFrame, load_id: str, processed_at: datetime.datetime) -> None:
@@ -164,6 +165,7 @@ class CatalogStore:
         df = self.spark.read.schema(METADATA_SCHEMA).parquet(path).select(
             "key", "value", F.col("load_id").cast("string")
         )
+        # One row per load run (see ``_records``).
         df = df.join(F.broadcast(self.live_loads(include_wiped=True)), "load_id", "left_semi")
         newest = Window.partitionBy("key").orderBy(F.col("load_id").desc())
         return df.withColumn("rn", F.row_number().over(newest)).filter("rn = 1").select("key", "value")
@@ -189,6 +191,23 @@ class CatalogStore:
         ]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
+    def table_columns(self) -> DataFrame:
+        """Columns of the catalogue, ledger and rejected tables in their order,
+        with their types and each table's row count.  The column list comes
+        from the tables' schemas; an empty or never-loaded store has them too."""
+        described = [
+            (name, position, field.name, field.dataType.simpleString())
+            for name, df in (("catalogue", self.catalogue()), ("ledger", self.ledger()), ("rejected", self.rejected()))
+            for position, field in enumerate(df.schema.fields, start=1)
+        ]
+        columns = self.spark.createDataFrame(
+            described, "table_name string, position int, column_name string, data_type string"
+        )
+        # One count row per table: three rows whatever the data size.
+        return columns.join(F.broadcast(self.table_sizes()), "table_name").select(
+            "table_name", "position", "column_name", "data_type", "rows"
+        )
+
 
 def new_store(spark: SparkSession, purpose: str = "store") -> CatalogStore:
     """A store in a fresh folder under the shared checkpoint folder."""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from romcat.jobs import documents, inputs, loads
 from romcat.plans import ingest, tables
 from romcat.plans.store import CatalogStore, new_load_id, utc_now
-from romcat.schema import CATALOG_COLUMNS
+from romcat.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from romcat.sources.listing import candidates
 from romcat.sources.polyglot import scan_records
+from tests.conftest import dataset_dirs
 
 
 def _store(tmp_path, name="store"):
@@ -83,6 +84,23 @@ def test_wipe_keeps_structure_and_settings(spark, tmp_path, tables_dir):
     assert store.setting("tosec_version").first().value == "TOSEC-v2023-05-14"
 
 
+@pytest.mark.parametrize("folder", dataset_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
+def test_table_schema_lists_columns_and_counts(spark, folder):
+    got = {}
+    for r in loads.table_schema(spark, folder).collect():
+        got.setdefault(r.table_name, []).append((r.position, r.column_name, r.data_type, r.rows))
+    staged = inputs.staged_catalogue(spark, folder).count()
+    ledger_names = inputs.basename_ledger(spark, folder).select("filename").distinct().count()
+    assert sorted(got["catalogue"]) == [
+        (i, f.name, f.dataType.simpleString(), staged) for i, f in enumerate(CATALOG_SCHEMA.fields, start=1)
+    ]
+    assert [c for _, c, _, _ in sorted(got["ledger"])][:2] == ["path", "filename"]
+    # The staged import is recorded as one more loaded source.
+    assert {n for *_, n in got["ledger"]} == {ledger_names + 1}
+    assert [c for _, c, _, _ in sorted(got["rejected"])] == ["path", "dat_filename", "fmt", "error_class", "load_id"]
+    assert {n for *_, n in got["rejected"]} == {0}
+
+
 def test_fresh_rebuild_replaces_everything(spark, tmp_path, tables_dir):
     store = _store(tmp_path)
     loads.import_settings(store, inputs.settings(spark, tables_dir))
