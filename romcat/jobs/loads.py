@@ -166,7 +166,6 @@ def table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.table_columns()
 
 
-
 def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per platform: MD5s added, removed and kept by the newly parsed documents
     against the staged older catalogue."""
@@ -178,6 +177,18 @@ def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diff(staged_catalogue(spark, tables_dir), new_rows)
 
 
+def release_game_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform and game: roms added, removed, changed and kept by the
+    newly parsed documents against the staged older catalogue, so a curator
+    sees which games a new release touches before loading it."""
+    from romcat.operators.collection import release_game_diff as diff
+    from romcat.sources.polyglot import scan_records
+    from romcat.sources.records import catalog_rows
+
+    new_rows = catalog_rows(scan_records(candidates(documents(spark, tables_dir))))
+    return diff(staged_catalogue(spark, tables_dir), new_rows)
+
+
 # Reference SQL (DuckDB) for the jobs above that plain SQL can state.
 _BASE = "regexp_extract(path, '[^/]*$')"
 _CANDIDATES = f"SELECT * FROM dat_files WHERE ends_with(lower({_BASE}), '.dat')"

@@ -63,6 +63,44 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def release_game_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per platform and game: roms added, removed, changed and kept between two
+    catalogues, a rom being a rom name within its game.
+
+    A rom on both sides is changed when its set of MD5 values differs.  The two
+    sides are stacked with a side flag and aggregated three times, per (game,
+    rom, MD5), per rom and per game; there is no join, null names and hashes
+    group together, and every aggregation combines map-side, so repeated rows
+    fold before a shuffle and a game with very many roms stays spread over
+    tasks by rom name until its final count.
+    """
+
+    def tuples(df, side_old: bool):
+        return df.select(
+            "platform", "game_name", "rom_name", normalized_hash("md5").alias("md5n"),
+            F.lit(side_old).alias("in_old"), F.lit(not side_old).alias("in_new"),
+        )
+
+    per_hash = (
+        tuples(old, True)
+        .unionByName(tuples(new, False))
+        .groupBy("platform", "game_name", "rom_name", "md5n")
+        .agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
+    )
+    per_rom = per_hash.groupBy("platform", "game_name", "rom_name").agg(
+        F.max("in_old").alias("on_old"),
+        F.max("in_new").alias("on_new"),
+        F.max(F.col("in_old") != F.col("in_new")).alias("differs"),
+    )
+    on_both = F.col("on_old") & F.col("on_new")
+    return per_rom.groupBy("platform", "game_name").agg(
+        F.count(F.when(F.col("on_new") & ~F.col("on_old"), 1)).alias("added"),
+        F.count(F.when(F.col("on_old") & ~F.col("on_new"), 1)).alias("removed"),
+        F.count(F.when(on_both & F.col("differs"), 1)).alias("changed"),
+        F.count(F.when(on_both & ~F.col("differs"), 1)).alias("kept"),
+    )
+
+
 def local_duplicates(local_files: DataFrame) -> DataFrame:
     """Local files whose bytes equal another local file's: path, md5, copies.
 

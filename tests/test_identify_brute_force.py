@@ -139,6 +139,33 @@ def test_release_diff_and_load_stats(spark, tables_dir):
     assert tuple(stats) == (len(scanned), len(cands) - rejected, rejected, sum(r.length for r in cands))
 
 
+@pytest.mark.parametrize("tables_dir", dataset_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
+def test_release_game_diff(spark, tables_dir):
+    def roms(rows):
+        out = defaultdict(set)
+        for platform, game, rom, md5 in rows:
+            out[(platform, game, rom)].add((md5 or "").strip().lower() or None)
+        return out
+
+    old = roms((r[1], r[3], r[7], r[10]) for r in _catalogue(tables_dir))
+    scanned = documents.polyglot_scan(spark, tables_dir).collect()
+    new = roms((r.platform, r.game_name, r.rom_name, r.md5) for r in scanned)
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    for key in set(old) | set(new):
+        counts = expected[key[:2]]
+        if key not in old:
+            counts[0] += 1
+        elif key not in new:
+            counts[1] += 1
+        elif old[key] != new[key]:
+            counts[2] += 1
+        else:
+            counts[3] += 1
+    got = {(r.platform, r.game_name): [r.added, r.removed, r.changed, r.kept]
+           for r in loads.release_game_diff(spark, tables_dir).collect()}
+    assert got == dict(expected)
+
+
 def test_platform_restricted_fuzzy_never_beats_global(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     overall = {r.path: r.score for r in identify.fuzzy_lookup(spark, tables_dir).collect()}
