@@ -48,6 +48,9 @@ BLOCK_LIMIT = 512
 # Unsettled queries up to these bounds are broadcast instead of tiled.
 BROADCAST_QUERIES = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
+# Distinct game names up to this count (and BROADCAST_BYTES of text) are
+# broadcast to the queries when looking for likely partners.
+BROADCAST_NAMES = 1_000_000
 # Lookup output columns (the row fields a caller sees), in order.
 LOOKUP_COLUMNS = ["rom_name", "title", "platform", "category", "release_year", "description",
                   "size", "md5", "status", "system"]
@@ -143,11 +146,19 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     # a common first word never becomes a hot join key.
     keyed_names = names.select("game_name", _block_key(F.col("game_name")).alias("b")).filter(F.col("b").isNotNull())
     usable = keyed_names.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= BLOCK_LIMIT)
+    keyed_queries = rest.select("query", _block_key(F.col("query")).alias("b"))
+    n_names = names.count()
+    if n_names <= BROADCAST_NAMES and _text_bytes(names, "game_name") <= BROADCAST_BYTES:
+        # Names checked small: broadcast them and spread the distinct queries
+        # over every core, so the scoring (far more work than the bytes
+        # suggest) never lands in a few tasks and no key is shuffled.
+        partners = keyed_names.join(usable.select("b"), "b")
+        queries_spread = keyed_queries.repartition(spark.sparkContext.defaultParallelism)
+        pairs = queries_spread.join(F.broadcast(partners), "b")
+    else:
+        pairs = keyed_queries.join(usable.select("b"), "b").join(keyed_names, "b")
     blocked = checkpointed(
-        rest.select("query", _block_key(F.col("query")).alias("b"))
-        .join(usable.select("b"), "b")
-        .join(keyed_names, "b")
-        .select("query", "game_name", F.round(jw("game_name", "query"), SCORE_DIGITS).alias("score"))
+        pairs.select("query", "game_name", F.round(jw("game_name", "query"), SCORE_DIGITS).alias("score"))
         .filter(F.col("score") > threshold)
     )
     bars = blocked.groupBy("query").agg(F.max("score").alias("bar"))
@@ -157,7 +168,6 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
         pending = pending.filter(F.col("bar").isNull() | (F.col("bar") < 1.0 - slack))
     pending = checkpointed(pending)
     n_pending = pending.count()
-    n_names = names.count()
     if n_pending == 0 or n_names == 0:
         tiles = spark.createDataFrame([], _TILE_SCHEMA)
     elif n_pending <= BROADCAST_QUERIES and _text_bytes(pending, "query") <= BROADCAST_BYTES:
@@ -184,7 +194,9 @@ def _scan_names_with_broadcast_queries(pending: DataFrame, names: DataFrame, n_n
     stream every name partition through the tile scorer once."""
     spark = pending.sparkSession
     queries = spark.sparkContext.broadcast(pending.select("query", "bar").toPandas())
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(n_names / NAME_CHUNK))
+    # Whole waves: a multiple of the cores, at most one name chunk per task.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores * math.ceil(max(1, math.ceil(n_names / NAME_CHUNK)) / cores)
 
     def score(batches):
         import pandas as pd
