@@ -45,20 +45,28 @@ def missing_rows(catalog: DataFrame, local_files: DataFrame, platform: str) -> D
 
 
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per platform: MD5s added, removed and kept between two catalogues."""
-
-    def pairs(df, flag):
-        return (
-            df.select("platform", normalized_hash("md5").alias("md5n"))
-            .filter(F.col("md5n").isNotNull())
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
+    """Per platform: MD5s added, removed and kept between two catalogues.
+
+    Both sides are stacked with a side flag and aggregated per (platform,
+    MD5), then per platform: no join, a null platform groups like any other,
+    and both aggregations combine map-side before their shuffle.
+    """
+
+    def pairs(df, side_old: bool):
+        return df.select(
+            "platform", normalized_hash("md5").alias("md5n"),
+            F.lit(side_old).alias("in_old"), F.lit(not side_old).alias("in_new"),
+        ).filter(F.col("md5n").isNotNull())
 
-    both = pairs(old, "in_old").join(pairs(new, "in_new"), ["platform", "md5n"], "full")
+    both = (
+        pairs(old, True)
+        .unionByName(pairs(new, False))
+        .groupBy("platform", "md5n")
+        .agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
+    )
     return both.groupBy("platform").agg(
-        F.count(F.when(F.col("in_new") & F.col("in_old").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("in_old") & F.col("in_new").isNull(), 1)).alias("removed"),
+        F.count(F.when(F.col("in_new") & ~F.col("in_old"), 1)).alias("added"),
+        F.count(F.when(F.col("in_old") & ~F.col("in_new"), 1)).alias("removed"),
         F.count(F.when(F.col("in_old") & F.col("in_new"), 1)).alias("kept"),
     )
 
