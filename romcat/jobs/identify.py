@@ -28,24 +28,31 @@ def clean_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
     return local_files(spark, tables_dir).select("path", clean_name("path").alias("query"))
 
 
-def _md5_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Local files joined with the catalogue rows sharing their exact MD5."""
+def _md5_partners(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Local files joined with the distinct ``columns`` values of the catalogue
+    rows sharing their exact MD5.  The catalogue side is de-duplicated first
+    (map-side), so repeated rows of a common hash never multiply the join."""
     files = local_files(spark, tables_dir).select(
         "path", "length", content_md5("content").alias("file_md5"), content_crc32("content").alias("file_crc")
     )
-    cat = staged_catalogue(spark, tables_dir).filter(F.col("md5").isNotNull() & (F.col("md5") != ""))
+    cat = (
+        staged_catalogue(spark, tables_dir)
+        .filter(F.col("md5").isNotNull() & (F.col("md5") != ""))
+        .select("md5", *columns)
+        .distinct()
+    )
     return files.join(cat, files["file_md5"] == cat["md5"])
 
 
 def jaro_winkler(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     jw = jaro_winkler_udf()
-    pairs = _md5_partners(spark, tables_dir).select("path", "game_name").distinct()
+    pairs = _md5_partners(spark, tables_dir, ["game_name"]).select("path", "game_name").distinct()
     return pairs.select("path", "game_name", jw("game_name", clean_name("path")).alias("score"))
 
 
 def match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = _md5_partners(spark, tables_dir).select("path", "length", "file_crc", "size", "crc").distinct()
+    pairs = _md5_partners(spark, tables_dir, ["size", "crc"]).select("path", "length", "file_crc", "size", "crc").distinct()
     return pairs.select("path", "size", "crc", quality_of("size", "length", "crc", "file_crc").alias("quality"))
 
 
