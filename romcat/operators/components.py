@@ -1,15 +1,8 @@
 """Games linked through shared ROMs, grouped into connected sets.
 
-A game is a distinct (dat_filename, game_name); games sharing a normalised
-MD5 are linked.  Groups are found by label propagation on the bipartite graph
-game - md5: every game starts with itself as label, each md5 takes the least
-label of its games, each game the least label of its md5s and then the label
-of that label (pointer jumping, so chains shrink by half each round), until no
-label changes.  Each round is two aggregations and two equi-joins; every round's
-labels are written with ``checkpoint()`` (the session's shared checkpoint
-folder), so long chains never grow the plan and a lost executor only costs the
-current round.  The loop on the Spark driver only counts
-changed labels; no data passes through it.
+A game is a distinct (dat_filename, game_name); games sharing a normalised MD5
+are linked.  Each MD5 links its games to the least of them, so a ROM that many
+games share adds one edge a game, not one a pair.
 """
 
 from __future__ import annotations
@@ -18,44 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from romcat.functions.hashes import normalized_hash
-from romcat.session import checkpoint_root, checkpointed
-
-MAX_ROUNDS = 200
+from romcat.operators.connected import connected_components
 
 
 def game_groups(catalog: DataFrame) -> DataFrame:
     """One row per game with its group representative and the group size."""
-    spark = catalog.sparkSession
-    checkpoint_root(spark)
     games = catalog.filter(F.col("game_name").isNotNull()).select(
         F.struct("dat_filename", "game_name").alias("game"), normalized_hash("md5").alias("md5n")
     )
-    edges = checkpointed(games.filter(F.col("md5n").isNotNull()).distinct())
-    labels = checkpointed(games.select("game").distinct().withColumn("label", F.col("game")))
-    for _ in range(MAX_ROUNDS):
-        md5_label = edges.join(labels, "game").groupBy("md5n").agg(F.min("label").alias("label"))
-        pulled = edges.join(md5_label, "md5n").groupBy("game").agg(F.min("label").alias("pulled"))
-        stepped = labels.join(pulled, "game", "left").select(
-            "game",
-            "label",
-            F.least("label", F.coalesce("pulled", "label")).alias("next"),
-        )
-        # Pointer jumping: a game also takes the label of its new label, which
-        # halves chain lengths every round.
-        hop = labels.select(F.col("game").alias("next"), F.col("label").alias("next_label"))
-        updated = checkpointed(
-            stepped.join(hop, "next", "left").select(
-                "game",
-                F.least("next", F.coalesce("next_label", "next")).alias("label_new"),
-                "label",
-            ).select("game", F.col("label_new").alias("label"), (F.col("label_new") < F.col("label")).alias("changed"))
-        )
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.select("game", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"game groups did not settle within {MAX_ROUNDS} rounds")
+    holds = games.filter(F.col("md5n").isNotNull()).distinct()
+    first = holds.groupBy("md5n").agg(F.min("game").alias("first"))
+    components = connected_components(holds.join(first, "md5n").select("game", "first"))
+    labels = (
+        games.select("game")
+        .distinct()
+        .join(components.withColumnRenamed("node", "game"), "game", "left")
+        .select("game", F.coalesce("component", "game").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("game.dat_filename").alias("dat_filename"),
