@@ -119,7 +119,10 @@ def find_contamination(
 
         return F.filter(F.transform("runs", of_item), lambda x: F.size(x["starts"]) > 0)
 
-    hits = docs.select(key, text).join(suspects, key).select(key, _let(_exact(F.col(text)), found).alias("hits"))
+    # Keys alone are few and small: other texts need not be dealt out to meet them.
+    keys = written(suspects.select(key), "suspect-keys")
+    texts = docs.select(key, text).join(keys, key, "left_semi")
+    hits = texts.join(suspects, key).select(key, _let(_exact(F.col(text)), found).alias("hits"))
     covered = F.flatten(
         F.transform("hits", lambda x: F.flatten(F.transform(x["starts"], lambda i: F.sequence(i, i + x["run"] - 1))))
     )
