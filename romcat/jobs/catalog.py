@@ -50,11 +50,11 @@ def is_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_ilike(spark: SparkSession, tables_dir: str, filters_=None) -> DataFrame:
-    return filters.filter_rows(staged_catalogue(spark, tables_dir), filters_ or DEFAULT_FILTERS).select(*CATALOG_COLUMNS)
+    return filters.filter_rows(staged_catalogue(spark, tables_dir), DEFAULT_FILTERS if filters_ is None else filters_).select(*CATALOG_COLUMNS)
 
 
 def count_filtered(spark: SparkSession, tables_dir: str, filters_=None) -> DataFrame:
-    return filters.count_rows(staged_catalogue(spark, tables_dir), filters_ or DEFAULT_FILTERS)
+    return filters.count_rows(staged_catalogue(spark, tables_dir), DEFAULT_FILTERS if filters_ is None else filters_)
 
 
 def count_all(spark: SparkSession, tables_dir: str) -> DataFrame:

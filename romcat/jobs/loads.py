@@ -124,7 +124,7 @@ def ledger_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metadata_upsert(spark: SparkSession, tables_dir: str, updates: dict | None = None) -> DataFrame:
-    return tables.upsert_settings(settings(spark, tables_dir), updates or DEFAULT_UPDATES, scratch_folder(spark, "settings"))
+    return tables.upsert_settings(settings(spark, tables_dir), DEFAULT_UPDATES if updates is None else updates, scratch_folder(spark, "settings"))
 
 
 def metadata_get(spark: SparkSession, tables_dir: str, key: str = "tosec_version") -> DataFrame:

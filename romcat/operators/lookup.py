@@ -281,14 +281,14 @@ RESOLVE_COLUMNS = ["dat_filename", "game_name", "rom_name", "title", "platform",
 
 
 def resolve(hashes: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-            platform: str | None = None) -> DataFrame:
-    """Every file resolved: MD5 match first, else fuzzy name match, else none.
+            platform: str | None = None, hash_type: str = "md5") -> DataFrame:
+    """Every file resolved: hash match first, else fuzzy name match, else none.
 
     ``hashes`` is the output of ``file_hashes``.  Columns: path, length,
     file_md5, file_crc, match_type, score and ``best`` (null for none).  Fuzzy
-    scoring runs only for files without an MD5 match.
+    scoring runs only for files without a match by ``hash_type`` (md5, crc or sha1).
     """
-    by_hash = hash_matches(hashes, catalog, "md5", platform).select(
+    by_hash = hash_matches(hashes, catalog, hash_type, platform).select(
         "path", F.lit("hash").alias("match_type"), F.lit(1.0).alias("score"), "best"
     )
     unresolved = hashes.select("path").join(by_hash.select("path"), "path", "left_anti")
@@ -300,8 +300,9 @@ def resolve(hashes: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_TH
     return out.withColumn("match_type", F.coalesce("match_type", F.lit("none")))
 
 
-def resolve_hybrid(hashes: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def resolve_hybrid(hashes: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                   hash_type: str = "md5") -> DataFrame:
     """Per file: match_type, the chosen row's identifying columns and score."""
-    r = resolve(hashes, catalog, threshold)
+    r = resolve(hashes, catalog, threshold, hash_type=hash_type)
     fields = _row_fields()
     return r.select("path", "match_type", *[fields[c].alias(c) for c in RESOLVE_COLUMNS], "score")

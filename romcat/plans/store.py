@@ -15,7 +15,7 @@ reader looks at.  A document's rows are visible while its ledger entry is the
 newest one for its path, so reloading a changed document replaces its rows in
 one commit, and a tombstone hides a removed one.  Wiping writes a commit of
 kind 'wipe': everything committed before it is hidden (the key/value settings
-excepted).  Load ids sort in commit order.
+excepted).  A 'rebuild' does the same and holds the new rows, in one commit.  Load ids sort in commit order.
 """
 
 from __future__ import annotations
@@ -89,11 +89,12 @@ class CatalogStore:
         commits = self.commits()
         if include_wiped:
             return commits.select("load_id")
-        # The commit log is tiny (one row per load); its last wipe is one value.
-        last_wipe = commits.filter(F.col("action") == "wipe").agg(F.max("load_id")).first()[0]
-        if last_wipe is None:
+        # A wipe hides itself and all before it, a rebuild only what came before.
+        last = commits.filter(F.col("action").isin("wipe", "rebuild")).orderBy(F.desc("load_id")).first()
+        if last is None:
             return commits.select("load_id")
-        return commits.filter(F.col("load_id") > F.lit(last_wipe)).select("load_id")
+        shown = F.col("load_id") >= last.load_id if last.action == "rebuild" else F.col("load_id") > last.load_id
+        return commits.filter(shown).select("load_id")
 
     # ----- records
     def _records(self, kind: str) -> DataFrame:
@@ -106,8 +107,7 @@ class CatalogStore:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(STORE_RECORD_SCHEMA).parquet(path)
         df = df.select(*STORE_RECORD_SCHEMA.fieldNames(), F.col("load_id").cast("string"), F.col("kind").cast("string"))
-        # The live load ids are one row per load run, never per catalogue row.
-        return df.filter(F.col("kind") == kind).join(F.broadcast(self.live_loads()), "load_id", "left_semi")
+        return df.filter(F.col("kind") == kind).join(self.live_loads(), "load_id", "left_semi")
 
     def write_records(self, records: DataFrame, load_id: str, processed_at: datetime.datetime) -> None:
         """Write a record stream (rows, file outcomes, rejects, tombstones) as load ``load_id``."""
@@ -124,11 +124,16 @@ class CatalogStore:
 
     def ledger_entries(self) -> DataFrame:
         """Newest ledger entry per path (loaded documents only)."""
-        entries = self._records("file").unionByName(self._records("gone"))
+        return self._newest("file")
+
+    def _newest(self, kind: str) -> DataFrame:
+        """The newest outcome of each path, where it is of this kind: a document
+        that was reloaded, rejected or removed has no older outcome any more."""
+        entries = self._records("file").unionByName(self._records("gone")).unionByName(self._records("reject"))
         newest = Window.partitionBy("path").orderBy(F.col("load_id").desc())
         return (
             entries.withColumn("rn", F.row_number().over(newest))
-            .filter((F.col("rn") == 1) & (F.col("kind") == "file"))
+            .filter((F.col("rn") == 1) & (F.col("kind") == kind))
             .drop("rn")
         )
 
@@ -149,8 +154,8 @@ class CatalogStore:
         return self.catalogue_with_source().select(*CATALOG_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        """Documents set aside by live loads."""
-        return self._records("reject").select("path", "dat_filename", "fmt", "error_class", "load_id")
+        """Documents whose latest version was set aside."""
+        return self._newest("reject").select("path", "dat_filename", "fmt", "error_class", "load_id")
 
     # ----- key/value settings
     def write_settings(self, settings: dict[str, str | None], load_id: str) -> None:
@@ -165,8 +170,7 @@ class CatalogStore:
         df = self.spark.read.schema(METADATA_SCHEMA).parquet(path).select(
             "key", "value", F.col("load_id").cast("string")
         )
-        # One row per load run (see ``_records``).
-        df = df.join(F.broadcast(self.live_loads(include_wiped=True)), "load_id", "left_semi")
+        df = df.join(self.live_loads(include_wiped=True), "load_id", "left_semi")
         newest = Window.partitionBy("key").orderBy(F.col("load_id").desc())
         return df.withColumn("rn", F.row_number().over(newest)).filter("rn = 1").select("key", "value")
 

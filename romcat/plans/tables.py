@@ -64,7 +64,8 @@ def import_parquet(store: CatalogStore, parquet_path: str) -> DataFrame:
 
 
 def import_parquet_folder(store: CatalogStore, folder: str) -> DataFrame:
-    """Append every Parquet chunk of a folder, columns united by name.
+    """Append every Parquet chunk of a folder and its sub-folders, columns
+    united by name.
 
     A missing folder is an error; a folder without chunks adds nothing.
     Returns the rows added.
@@ -72,13 +73,11 @@ def import_parquet_folder(store: CatalogStore, folder: str) -> DataFrame:
     spark = store.spark
     if not _exists(spark, folder):
         raise FileNotFoundError(f"Parquet folder not found: {folder}")
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/*.parquet")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    if found is None or len(found) == 0:
+    # Chunks may lie in sub-folders, as staging writes them.
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    if reader.format("binaryFile").load(folder).select("path").limit(1).count() == 0:
         return spark.createDataFrame([], CATALOG_SCHEMA)
-    chunks = spark.read.option("mergeSchema", "true").parquet(folder.rstrip("/") + "/*.parquet")
+    chunks = reader.option("mergeSchema", "true").format("parquet").load(folder)
     if "dat_filename" not in chunks.columns and STAGING_FILENAME in chunks.columns:
         chunks = chunks.withColumnRenamed(STAGING_FILENAME, "dat_filename")
     for field in CATALOG_SCHEMA.fields:

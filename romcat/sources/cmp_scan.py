@@ -41,7 +41,8 @@ ROM_LINE = "rom ("
 GAME_OPEN_TAIL = rf"(?i)game{_WS}*$"
 BLOCK_NAME_PATTERN = rf'(?i)name{_WS}+"([^\n]*?)"'
 BLOCK_DESCRIPTION_PATTERN = rf'(?i)description{_WS}+"([^\n]*?)"'
-ROM_BODY_PATTERN = rf"(?is)rom{_WS}*\({_WS}*(.*?){_WS}*\)"
+# A rom entry ends at the first closing bracket.
+ROM_BODY_PATTERN = rf"(?i)rom{_WS}*\(([^)]*)\)"
 LINE_BREAK = r"\r\n|\r|\n"
 
 

@@ -1,46 +1,92 @@
 """XML catalogue documents to catalogue records.
 
-Each document row is parsed with ``from_xml`` against a declared schema of the
-document root; games (and machines) and their rom children are flattened with
-higher-order functions inside the same row, so parsing needs no shuffle of
-its own: each task parses the documents it holds.  A document contributes all of its rows or
-none: malformed XML or any unreadable size rejects the whole document.
+Python workers read documents with an event parser, in Arrow batches: it finds
+games at any depth, follows the encoding that a document declares and refuses
+whatever is not well-formed.  Games come back as one nested value, so everything
+after that runs in the document's own row and needs no shuffle.  A document
+contributes all of its rows or none: malformed XML or any unreadable size
+rejects the whole document.
 """
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from romcat.functions.size import parse_size
-from romcat.functions.text import py_strip, release_year, title_of
+from romcat.functions.text import release_year, title_of
 from romcat.sources.records import BAD_SIZE, MALFORMED_XML, document_columns, explode_records, record
+from romcat.session import ship_package
 
 ROM_ATTRIBUTES = ("_name", "_size", "_crc", "_md5", "_sha1", "_status")
-_ROM = T.StructType([T.StructField(a, T.StringType()) for a in ROM_ATTRIBUTES])
+# Elements that hold games in a document; the older dialect knows the first
+# only, and only right under the root.
+GAME_ELEMENTS = ("game", "machine")
+_TEXT = T.StringType()
+_ROM = T.StructType([T.StructField(a, _TEXT) for a in ROM_ATTRIBUTES])
 _GAME = T.StructType(
     [
-        T.StructField("_name", T.StringType()),
-        T.StructField("description", T.StringType()),
+        T.StructField("element", _TEXT),
+        T.StructField("under_root", T.BooleanType()),
+        T.StructField("_name", _TEXT),
+        T.StructField("description", _TEXT),
         T.StructField("rom", T.ArrayType(_ROM)),
     ]
 )
-CORRUPT = "_corrupt_record"
-# Elements that hold games in a document.
-ALL_GAME_ELEMENTS = ("game", "machine")
-DOCUMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("game", T.ArrayType(_GAME)),
-        T.StructField("machine", T.ArrayType(_GAME)),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": CORRUPT,
-}
+
+
+def parse_games(content: bytes) -> list[dict] | None:
+    """The games of a document in order, or None if it is not well-formed."""
+    games: list[dict] = []
+    path: list[dict | None] = []  # the open elements; games by their entry
+    described: list[int] = []  # depth of the description being read
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        parent, game = path[-1] if path else None, None
+        if tag in GAME_ELEMENTS:
+            game = {"element": tag, "under_root": len(path) == 1, "_name": attributes.get("name"), "description": None, "rom": []}
+            games.append(game)
+        elif parent and tag == "rom":
+            parent["rom"].append({a: attributes.get(a[1:]) for a in ROM_ATTRIBUTES})
+        described.clear()  # text after an inner element is not the description's own
+        if parent and tag == "description" and parent["description"] is None:
+            parent["description"] = ""
+            described.append(len(path))
+        path.append(game)
+
+    def end(tag: str) -> None:
+        path.pop()
+        described.clear()
+
+    def text(data: str) -> None:
+        if described:
+            path[described[0] - 1]["description"] += data
+
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
+    try:
+        parser.Parse(content, True)
+    except (expat.ExpatError, LookupError, ValueError):  # the last two: an unknown encoding
+        return None
+    return games
+
+
+def _read_games(contents: pa.Array) -> pa.Array:
+    kind = to_arrow_type(T.ArrayType(_GAME))
+    # One document at a time, so that only the games of a batch are held.
+    return pa.array((parse_games(c.as_py()) if c.is_valid else None for c in contents), kind)
+
+
+def games_of(docs: DataFrame, content: Column) -> Column:
+    """The games of each XML document; null for null and malformed ones."""
+    ship_package(docs.sparkSession)
+    return F.arrow_udf(_read_games, T.ArrayType(_GAME))(content)
 
 
 def _description(d: Column) -> Column:
@@ -59,15 +105,11 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
     ``only_when`` restricts parsing to the documents it holds true for.
     """
     cond = only_when if only_when is not None else F.lit(True)
-    text = F.when(cond, F.try_validate_utf8(F.col("content").cast("string")))
-    parsed = docs.select(
-        "*",
-        F.when(cond, F.from_xml(text, DOCUMENT_SCHEMA, XML_OPTIONS)).alias("_doc"),
-        F.when(cond, py_strip(text).endswith(">")).alias("_closed"),
-        text.isNull().alias("_invalid"),
+    parsed = docs.withColumn("_games", games_of(docs, F.when(cond, F.col("content"))))
+    every_game = F.coalesce("_games", F.array().cast(T.ArrayType(_GAME)))
+    games = F.filter(
+        every_game, lambda g: g["element"].isin(*elements) & (F.lit(elements == GAME_ELEMENTS) | g["under_root"])
     )
-    games = F.concat(*[F.coalesce(F.col("_doc")[e], F.array()) for e in elements])
-    every_game = F.concat(*[F.coalesce(F.col("_doc")[e], F.array()) for e in ALL_GAME_ELEMENTS])
     flat = parsed.select(
         "*",
         F.flatten(
@@ -89,12 +131,7 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
             F.transform(every_game, lambda g: F.transform(F.coalesce(g["rom"], F.array()), lambda r: r["_size"]))
         ).alias("_sizes"),
     )
-    malformed = (
-        F.col("_invalid")
-        | F.col("_doc").isNull()
-        | F.col("_doc")[CORRUPT].isNotNull()
-        | ~F.coalesce(F.col("_closed"), F.lit(False))
-    )
+    malformed = F.col("_games").isNull()
     bad_size = F.exists("_sizes", lambda size: parse_size(size).isNull())
     classified = flat.select(
         "*", F.when(malformed, F.lit(MALFORMED_XML)).when(bad_size, F.lit(BAD_SIZE)).alias("_err")
@@ -147,12 +184,6 @@ def xml_records(files: DataFrame, elements: tuple[str, ...] = ("game", "machine"
 
 def xml_size_texts(files: DataFrame) -> DataFrame:
     """Distinct raw size texts of rom elements in well-formed XML documents."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    parsed = files.select(
-        F.from_xml(text, DOCUMENT_SCHEMA, XML_OPTIONS).alias("doc"),
-        py_strip(text).endswith(">").alias("closed"),
-        text.isNotNull().alias("valid"),
-    ).filter(F.col("valid") & F.col("closed") & F.col("doc").isNotNull() & F.col("doc")[CORRUPT].isNull())
-    games = F.concat(*[F.coalesce(F.col("doc")[e], F.array()) for e in ("game", "machine")])
-    sizes = F.flatten(F.transform(games, lambda g: F.transform(F.coalesce(g["rom"], F.array()), lambda r: r["_size"])))
+    parsed = files.select(games_of(files, F.col("content")).alias("games"))
+    sizes = F.flatten(F.transform("games", lambda g: F.transform(g["rom"], lambda r: r["_size"])))
     return parsed.select(F.explode(sizes).alias("raw")).distinct()

@@ -11,7 +11,7 @@ from romcat.plans.store import CatalogStore, _exists, utc_now
 from romcat.session import scratch_folder
 from romcat.sources.listing import candidates
 from romcat.sources.polyglot import LINE_DIALECT, scan_records
-from romcat.streaming.common import run_until_drained, source_stream, stream_tag
+from romcat.streaming.common import first_seen, run_until_drained, source_stream, stream_tag
 
 
 def _committed_batch(store: CatalogStore, suffix: str) -> bool:
@@ -27,7 +27,8 @@ def batch_writer(store: CatalogStore, tag: str, dialect: str = LINE_DIALECT):
         if _committed_batch(store, suffix):
             return
         load_id = f"L{time.time_ns():020d}{suffix}"
-        records = scan_records(candidates(batch), dialect)
+        known = store.ledger().select("path").unionByName(store.rejected().select("path"))
+        records = scan_records(candidates(first_seen(batch, known)), dialect)
         store.write_records(records, load_id, utc_now())
         store.commit(load_id, "load")
 

@@ -15,20 +15,18 @@ T0 = datetime.datetime(2024, 1, 1)
 
 # Invented documents covering the odd cases of both formats.
 CMP_TWO_GAMES = b"""clrmamepro (
-\tname "Commodore 64 - Games"
-\tdescription "Commodore 64 - Games"
+  name "Vexa Nova 64 - Puzzles"
+  author "nobody"
 )
 
 game (
-\tname "Test Game (1986)"
-\tdescription "Test Game Description"
-\trom ( name "test.zip" size 100 crc 12345678 md5 abcdef sha1 fedcba )
+  description "Sliding tiles, second printing"
+  name "Tile Harbour (1993)(Quill)"
+  rom ( name "harbour-a.bin" size 4096 md5 00ff00ff crc 0badcafe sha1 1234abcd )
 )
-
 game (
-\tname "Another Game"
-\tdescription "Another Description"
-\trom ( name "game2.rom" size 200 crc 87654321 )
+  name "Lantern Maze"
+  rom ( size 77 name "lantern.bin" crc 00000001 )
 )
 """
 XML_FULL = """<?xml version="1.0" encoding="UTF-8"?>
@@ -61,14 +59,15 @@ def _listing(spark, docs):
 
 
 def test_two_game_document(spark):
-    files = _listing(spark, [("/dats/Commodore 64/Commodore 64 - Games.dat", CMP_TWO_GAMES)])
+    files = _listing(spark, [("/dats/Vexa/Vexa Nova 64 - Puzzles.dat", CMP_TWO_GAMES)])
     rows = {r.rom_name: r for r in catalog_rows(scan_records(files)).collect()}
-    first, second = rows["test.zip"], rows["game2.rom"]
-    assert (first.category, first.game_name, first.title, first.release_year) == ("Games", "Test Game (1986)", "Test Game", 1986)
-    assert (first.description, first.size, first.crc, first.md5, first.status) == ("Test Game Description", 100, "12345678", "abcdef", "good")
-    assert (second.game_name, second.title, second.release_year, second.size, second.md5) == ("Another Game", "Another Game", None, 200, "")
+    tiles, maze = rows["harbour-a.bin"], rows["lantern.bin"]
+    assert (tiles.platform, tiles.category, tiles.system) == ("Vexa Nova 64", "Puzzles", "Vexa")
+    assert (tiles.title, tiles.release_year, tiles.description) == ("Tile Harbour", 1993, "Sliding tiles, second printing")
+    assert (tiles.size, tiles.crc, tiles.md5, tiles.sha1) == (4096, "0badcafe", "00ff00ff", "1234abcd")
+    assert (maze.title, maze.release_year, maze.description, maze.size, maze.md5) == ("Lantern Maze", None, "", 77, "")
     fmt = {r.path: r.format for r in detect_format(files).collect()}
-    assert fmt == {"/dats/Commodore 64/Commodore 64 - Games.dat": "cmp"}
+    assert fmt == {"/dats/Vexa/Vexa Nova 64 - Puzzles.dat": "cmp"}
 
 
 def test_xml_edge_cases(spark):
@@ -126,3 +125,33 @@ def test_line_dialect_quirks(spark):
     assert block == {"anon�.bin", "m.bin"}
     counts = scan_records(files).filter(F.col("kind") == "file").select("rows").first()
     assert counts.rows == 3
+
+
+def test_xml_at_any_depth_and_in_any_encoding(spark):
+    """Made-up documents: nested games, two roots, text after the root, Latin-1."""
+    game = '<game name="%s"><rom name="r" size="1"/>%s</game>'
+    inner = game % ("inner", "")
+    docs = [
+        ("/d/nested.dat", f"<?xml version='1.0'?><datafile><folder>{game % ('outer', inner)}</folder></datafile>".encode()),
+        ("/d/two.dat", f"<?xml version='1.0'?><datafile>{inner}</datafile><datafile/>".encode()),
+        ("/d/after.dat", f"<?xml version='1.0'?><datafile>{inner}</datafile> more >".encode()),
+        ("/d/latin.dat", f"<?xml version='1.0' encoding='ISO-8859-1'?><datafile>{game % ('Café', '')}</datafile>".encode("latin-1")),
+    ]
+    records = scan_records(_listing(spark, docs))
+    assert Counter((r.dat_filename, r.game_name) for r in catalog_rows(records).collect()) == Counter(
+        [("nested.dat", "outer"), ("nested.dat", "inner"), ("latin.dat", "Café")]
+    )
+    rejected = {r.path: r.error_class for r in records.filter("kind = 'reject'").collect()}
+    assert rejected == {"/d/two.dat": "MALFORMED_XML", "/d/after.dat": "MALFORMED_XML"}
+
+
+def test_store_hides_old_rows_of_a_document_that_turned_bad(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "store"))
+    good = b"<?xml version='1.0'?><datafile><game name='g'><rom name='r'/></game></datafile>"
+    ingest.load_documents(store, _listing(spark, [("/d/a.dat", good), ("/d/b.dat", good)]))
+    ingest.load_documents(store, _listing(spark, [("/d/a.dat", good[:-9])]))
+    assert [r.dat_filename for r in store.catalogue().collect()] == ["b.dat"]
+    assert [r.path for r in store.rejected().collect()] == ["/d/a.dat"]
+    ingest.fresh_rebuild(store, _listing(spark, [("/d/a.dat", good)]), "/mnt/TOSEC-v2024-01-01")
+    assert [r.dat_filename for r in store.catalogue().collect()] == ["a.dat"]
+    assert store.rejected().count() == 0

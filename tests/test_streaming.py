@@ -124,3 +124,33 @@ def test_stream_from_a_live_folder_of_documents(spark, tmp_path, tables_dir):
     ingest.ingest_batch(batch, read_folder(spark, str(folder)))
     assert _rows(streamed.catalogue()) == _rows(batch.catalogue())
     assert streamed.catalogue().count() == documents.polyglot_scan(spark, tables_dir).count()
+
+
+def test_old_files_are_read_and_known_paths_are_not(spark, tmp_path):
+    """Made-up documents: a late file a month old, then a path that comes again."""
+    import os
+    import time
+
+    from romcat.plans.store import CatalogStore
+    from romcat.plans.tables import import_parquet_folder, write_staged_chunks
+    from romcat.sources.listing import from_binary_files
+    from romcat.streaming.ingest import run_stream_ingest
+
+    def put(folder, name, game, age_days=0):
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        file = tmp_path / "in" / folder / name
+        file.write_text(f"<?xml version='1.0'?><datafile><game name='{game}'><rom name='r'/></game></datafile>")
+        os.utime(file, (time.time() - age_days * 86400,) * 2)
+
+    store = CatalogStore(spark, str(tmp_path / "store"))
+    put("x", "new.dat", "first")
+    checkpoint = run_stream_ingest(store, str(tmp_path / "in"), str(tmp_path / "marks"), source_format="documents")
+    put("x", "old.dat", "late", age_days=30)
+    put("x", "new.dat", "second", age_days=-1)
+    run_stream_ingest(store, str(tmp_path / "in"), checkpoint, source_format="documents")
+    assert sorted(r.game_name for r in store.catalogue().collect()) == ["first", "late"]
+
+    files = from_binary_files(spark.read.format("binaryFile").load(str(tmp_path / "in" / "x")))
+    write_staged_chunks(files, str(tmp_path / "staged"))
+    imported = import_parquet_folder(CatalogStore(spark, str(tmp_path / "other")), str(tmp_path / "staged"))
+    assert sorted(r.game_name for r in imported.collect()) == ["late", "second"]
