@@ -102,7 +102,9 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     compared with each other.
     """
     blocks = repeated_blocks(docs, key, text, least).withColumnRenamed("blocks", "_blocks")
-    joined = docs.join(written(blocks, "blocks"), key, "left")
+    # Documents with repeats are a steady share of all, so their list outgrows any
+    # broadcast.  Hashing it keeps the plan the same at every size, and texts unsorted.
+    joined = docs.join(written(blocks, "blocks").hint("shuffle_hash"), key, "left")
     lines = F.split(F.col(text), "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.exists("_blocks", lambda b: i.between(b["a"], b["b"])))
     cleaned = joined.withColumn("_kept", F.when(F.col("_blocks").isNotNull(), kept))
