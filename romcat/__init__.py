@@ -7,8 +7,8 @@ file-atomic loads with a ledger, and answers questions on the catalogue:
 filtered counts and pages, duplicate finding, Parquet import/export and bulk
 identification of local files by checksum with a Jaro-Winkler name fallback.
 
-All work runs as Spark DataFrame plans; the only Python on executors is the
-vectorised Jaro-Winkler scorer.
+All work runs as Spark DataFrame plans; Python runs on executors only to parse
+XML and to score names, in Arrow batches.
 """
 
 from romcat.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
