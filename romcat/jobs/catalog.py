@@ -71,7 +71,7 @@ def page_sorted(spark: SparkSession, tables_dir: str, sort_column: str = "releas
 
 
 def page_filtered(spark: SparkSession, tables_dir: str, filters_=None, limit: int = 50, offset: int = 0) -> DataFrame:
-    return paging.page(staged_catalogue(spark, tables_dir), limit, offset, filters_ or PAGE_FILTERS)
+    return paging.page(staged_catalogue(spark, tables_dir), limit, offset, PAGE_FILTERS if filters_ is None else filters_)
 
 
 def page_keyset(spark: SparkSession, tables_dir: str, cursor=DEFAULT_CURSOR, limit: int = 200) -> DataFrame:

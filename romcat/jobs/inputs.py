@@ -33,6 +33,11 @@ def local_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "local_files", LISTING_SCHEMA)
 
 
+def earlier_local_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing of the user's collection at an earlier time."""
+    return read_table(spark, tables_dir, "local_files_before", LISTING_SCHEMA)
+
+
 def staged_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged flat catalogue as catalogue rows (filename read as dat_filename)."""
     return from_staged(read_table(spark, tables_dir, "rom_chunks"))

@@ -306,3 +306,34 @@ def resolve_hybrid(hashes: DataFrame, catalog: DataFrame, threshold: float = DEF
     r = resolve(hashes, catalog, threshold, hash_type=hash_type)
     fields = _row_fields()
     return r.select("path", "match_type", *[fields[c].alias(c) for c in RESOLVE_COLUMNS], "score")
+
+
+def check_hash_types(hash_types: tuple[str, ...]) -> None:
+    """Refuse an empty list and unknown hash types."""
+    if not hash_types or not set(hash_types) <= set(HASH_TYPES):
+        raise ValueError(f"hash types must be some of {HASH_TYPES}, not {hash_types!r}")
+
+
+def resolve_any_hash(hashes: DataFrame, catalog: DataFrame, hash_types: tuple[str, ...] = ("sha1", "md5", "crc"),
+                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per file: the lookup columns of the first of ``hash_types`` that the
+    catalogue knows, else of the most similar name; ``match_type`` says which
+    ('fuzzy' for a name, 'none' for neither)."""
+    check_hash_types(hash_types)
+    found = None
+    for rank, kind in enumerate(hash_types):
+        one = hash_matches(hashes, catalog, kind).select(
+            "path", F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("match_type"), "best").alias("m")
+        )
+        found = one if found is None else found.unionByName(one)
+    by_hash = checkpointed(found.groupBy("path").agg(F.min("m").alias("m"))).select(
+        "path", "m.match_type", F.lit(1.0).alias("score"), "m.best"
+    )
+    by_name = fuzzy_matches(hashes.join(by_hash, "path", "left_anti"), catalog, threshold).select(
+        "path", F.lit("fuzzy").alias("match_type"), "score", "best"
+    )
+    fields = _row_fields()
+    return hashes.select("path").join(by_hash.unionByName(by_name), "path", "left").select(
+        "path", F.coalesce("match_type", F.lit("none")).alias("match_type"),
+        *[fields[c].alias(c) for c in LOOKUP_COLUMNS], "score",
+    )

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("dat_files", "rom_chunks", "local_files", "processed_files", "db_metadata")
+TABLES = ("dat_files", "rom_chunks", "local_files", "local_files_before", "processed_files", "db_metadata")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
