@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from romcat.llm.folds import held_out, sampled
+from romcat.llm.groups import written
 from romcat.llm.texts import Memo, map_texts
 
 _WORD = regex.compile(r"\p{L}+")
@@ -85,6 +86,7 @@ def train_language_model(
 
     pairs = map_texts(labelled.filter(chosen), [lang], text, "words array<struct<word: string, n: long>>", start)
     words = pairs.select(F.col(lang).alias("lang"), F.inline("words")).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = written(words, "language-words")  # every language reads it
     counts: dict[str, Counter] = defaultdict(Counter)
     for name in sizes:
         top = words.filter(F.col("lang") == name).orderBy(F.desc("n"), "word").limit(words_per_language)
