@@ -40,24 +40,28 @@ class ToxicityModel:
 
 
 def fit_non_negative_pu(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05, l2: float = 1e-5
+    documents: list[list[int]], toxic: np.ndarray, marks: int, prior: float, steps: int = 1500, rate: float = 0.05, l2: float = 1e-5
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier under the non-negative risk.
 
-    Rows are documents, columns are marks (0 or 1).  ``prior`` is the share of
-    toxic text among the unlabelled.
+    ``documents`` lists which of the ``marks`` each document has, and ``toxic``
+    says which documents are confirmed toxic; all of them count as unlabelled.
+    ``prior`` is the share of toxic text among the unlabelled.
     """
-    w, b = np.zeros(positive.shape[1]), -1.0
-    moment, spread = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+    document = np.repeat(np.arange(len(documents)), [len(x) for x in documents])
+    mark = np.array([m for x in documents for m in x], int)
+    w, b = np.zeros(marks), -1.0
+    moment, spread = np.zeros(marks + 1), np.zeros(marks + 1)
     for step in range(1, steps + 1):
-        on_p, on_u = (1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) for x in (positive, unlabelled))
+        total = np.bincount(document, w[mark], len(documents)) + b
+        chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
         # Logistic loss: -log(p) if taken as toxic, -log(1 - p) if taken as clean.
-        clean = -np.log1p(-on_u + 1e-12).mean() + prior * np.log1p(-on_p + 1e-12).mean()
-        as_toxic = np.append(positive.T @ (on_p - 1), (on_p - 1).sum()) / len(positive)
-        as_clean = np.append(unlabelled.T @ on_u, on_u.sum()) / len(unlabelled)
-        as_clean -= prior * np.append(positive.T @ on_p, on_p.sum()) / len(positive)
-        gradient = prior * as_toxic + as_clean if clean >= 0 else -as_clean
-        gradient[:-1] += l2 * w
+        loss = -np.log1p(-chance + 1e-12)
+        clean = loss.mean() - prior * loss[toxic].mean()
+        as_toxic = toxic * (chance - 1) / toxic.sum()
+        as_clean = chance / len(documents) - prior * toxic * chance / toxic.sum()
+        slope = prior * as_toxic + as_clean if clean >= 0 else -as_clean
+        gradient = np.append(np.bincount(mark, slope[document], marks) + l2 * w, slope.sum())
         moment = 0.9 * moment + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         change = rate * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
@@ -104,10 +108,9 @@ def train_toxicity_model(
     place = {x: i for i, x in enumerate(names)}
     found = F.array_intersect("marks", F.array(*map(F.lit, names))) if names else F.array().cast("array<string>")
     sample = seen.select("toxic", found.alias("marks")).collect()
-    matrix = np.zeros((len(sample), len(names)))
-    for i, row in enumerate(sample):
-        matrix[i, [place[x] for x in row.marks]] = 1
-    w, b = fit_non_negative_pu(matrix[[r.toxic == 1 for r in sample]], matrix, toxic / rows)
+    w, b = fit_non_negative_pu(
+        [[place[x] for x in row.marks] for row in sample], np.array([row.toxic == 1 for row in sample]), len(names), toxic / rows
+    )
     return ToxicityModel({x: float(v) for x, v in zip(names, w, strict=True)}, float(b))
 
 
