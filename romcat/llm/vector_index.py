@@ -16,6 +16,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from romcat.llm.groups import Union, in_blocks, map_groups, written
 from romcat.operators.connected import connected_components
@@ -36,7 +37,7 @@ def choose_pivots(sample: np.ndarray, count: int, apart: float = 0.6) -> np.ndar
 def _list_links(rows: list[dict], bound: float) -> list[tuple]:
     """Links of one block: counts by vector, and enough pairs to connect them."""
     # The later places of a pivot pair's list never count a pair again.
-    x = np.array([r["unit"] for r in rows])
+    x = np.array([r["v"] for r in rows], float) / np.array([[r["norm"]] for r in rows])
     copies, chunk = np.array([r["copies"] for r in rows]), np.array([r["chunk"] for r in rows])
     near = x @ x.T >= bound
     np.fill_diagonal(near, False)
@@ -64,8 +65,8 @@ def near_vectors(
     neither do vectors of different length.  Repeated rows of a key count once
     and give repeated results; other columns are ignored.
     """
-    values = F.col(vector).cast("array<double>")
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x))
+    values = F.col(vector)  # kept in their own type, which takes less room than doubles
+    norm = F.sqrt(F.aggregate(values.cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x))
     usable = vectors.select(F.col(key).alias("id"), values.alias("v"), norm.alias("norm")).filter(
         "id is not null and norm > 0 and norm < double('infinity') and not isnan(norm)"
     )
@@ -85,23 +86,24 @@ def near_vectors(
 
         for batch in batches:
             made = []
-            for row in batch.to_pylist():
-                unit = np.array(row["v"]) / row["norm"]
-                known = pivots.value.get(len(unit), np.zeros((0, len(unit))))
-                order = np.argsort(-(known @ unit), kind="stable")[:NEAREST]
+            for v, norm in zip(batch.column("v").to_pylist(), batch.column("norm").to_pylist(), strict=True):
+                known = pivots.value.get(len(v), np.zeros((0, len(v))))
+                order = np.argsort(-(known @ (np.array(v, float) / norm)), kind="stable")[:NEAREST]
                 # Too few pivots to tell vectors apart: all of a length share one list.
-                nearest = order.tolist() if len(known) >= 2 * NEAREST else [0, 1]
-                made.append({**{k: row[k] for k in ("item", "copies")}, "unit": unit.tolist(), "nearest": nearest})
-            yield pa.RecordBatch.from_pylist(made, schema=pa.schema([("item", batch.schema.field("item").type), ("copies", pa.int64()), ("unit", pa.list_(pa.float64())), ("nearest", pa.list_(pa.int32()))]))
+                made.append(order.tolist() if len(known) >= 2 * NEAREST else [0, 1])
+            yield batch.append_column("nearest", pa.array(made, pa.list_(pa.int32())))
 
     kind = items.schema["item"].dataType.simpleString()
-    described = items.mapInArrow(describe, f"item {kind}, copies long, unit array<double>, nearest array<int>")
+    described = written(
+        items.mapInArrow(describe, StructType([*items.schema.fields, StructField("nearest", ArrayType(IntegerType()))])), "described"
+    )
     shared = [(F.element_at("nearest", a + 1), F.element_at("nearest", b + 1)) for a, b in combinations(range(NEAREST), 2)]
     pairs = F.when(
         F.size("nearest") == NEAREST,
         F.array(*(F.struct(F.least(a, b).alias("p"), F.greatest(a, b).alias("q")) for a, b in shared)),
     ).otherwise(F.array(F.struct(F.lit(0).alias("p"), F.lit(1).alias("q"))))
-    lists = written(described.withColumn("n", F.size("unit")).select("*", F.inline(pairs)), "lists")
+    # Lists are spread out from the described vectors on each use: written, they would hold every vector many times.
+    lists = described.withColumn("n", F.size("v")).select("*", F.inline(pairs))
     length = lists.groupBy("n", "p", "q").agg(F.ceil(F.count(F.lit(1)) / 500).alias("chunks")).filter("chunks > 0")
     blocks = in_blocks(lists.join(length, ["n", "p", "q"]), "item", F.col("chunks"))
     links = written(
