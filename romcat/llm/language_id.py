@@ -9,6 +9,7 @@ with the highest sum over all of its words.
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
@@ -35,26 +36,27 @@ class LanguageModel:
     """Log frequencies by language: ``words``, and ``grams`` by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    grams: dict[int, dict[str, np.ndarray]] = field(default_factory=dict)
+    words: dict[str, tuple[float, ...]] = field(default_factory=dict)
+    grams: dict[int, dict[str, tuple[float, ...]]] = field(default_factory=dict)
 
-    def score(self, word: str) -> np.ndarray:
+    def score(self, word: str) -> tuple[float, ...]:
         """One number a language for a lower-case word; zeros if it says nothing."""
         known = self.words.get(word)
         if known is not None:
             return known
         for size in range(LONGEST, 0, -1):
-            found = [x for g in _grams(word, size) if (x := self.grams[size].get(g)) is not None]
+            known = self.grams[size]
+            found = [known[g] for g in _grams(word, size) if g in known]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple([sum(x) / len(found) for x in zip(*found, strict=True)])
+        return (0.0,) * len(self.languages)
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, tuple[float, ...]]:
     names = set().union(*counts.values())
     total = [sum(counts[x].values()) + 0.5 * len(names) for x in languages]
     return {
-        name: np.array([math.log((counts[x][name] + 0.5) / n) for x, n in zip(languages, total, strict=True)])
+        name: tuple([math.log((counts[x][name] + 0.5) / n) for x, n in zip(languages, total, strict=True)])
         for name in names
     }
 
@@ -118,28 +120,27 @@ def identify_languages(
 
     def start():
         model = shared.value
-        rows: list[np.ndarray] = []
+        size = len(model.languages)
+        nothing = bytes(8 * (size + 1))
 
-        def place(word: str) -> int:
-            if not known:
-                rows.clear()
-            rows.append(model.score(word))
-            return len(rows) - 1
+        def weigh(piece: str) -> bytes:
+            """The scores of the words in a piece between blanks, and their number."""
+            words = _WORD.findall(piece)
+            if not words:
+                return nothing
+            totals = map(sum, zip(*map(scores.__getitem__, words), strict=True))
+            return struct.pack(f"{size + 1}d", *totals, len(words))
 
-        known = Memo(place, 300_000)
+        scores, known = Memo(model.score, 300_000), Memo(weigh, 300_000)
 
         def work(content: str) -> tuple[str, float]:
-            words = _WORD.findall(content.lower())
-            if not words or not model.languages:
+            pieces = Counter(content.lower().split())
+            weights = np.frombuffer(b"".join(map(known.__getitem__, pieces))).reshape(-1, size + 1)
+            *total, words = np.array(list(pieces.values()), float) @ weights
+            if not words or not size:
                 return "und", 0.0
-            total = np.zeros(len(model.languages))
-            for at in range(0, len(words), 100_000):
-                part = Counter(words[at : at + 100_000])
-                if len(known) + len(part) > known.limit:
-                    known.clear()
-                total += np.array(list(part.values())) @ np.array([rows[known[w]] for w in part])
-            chance = np.exp(total - total.max())
-            best = int(total.argmax())
+            chance = np.exp(np.array(total) - max(total))
+            best = int(chance.argmax())
             return model.languages[best], float(chance[best] / chance.sum())
 
         return work

@@ -42,13 +42,16 @@ def map_texts(
 
 
 class Memo(dict):
-    """``function`` of each key, kept until ``limit`` keys are known."""
+    """``function`` of each word, kept until ``limit`` of them are known.  Words of
+    over a hundred characters are rare and not kept, so memory stays bounded."""
 
     def __init__(self, function: Callable, limit: int = 500_000):
         super().__init__()
         self.function, self.limit = function, limit
 
     def __missing__(self, key):
+        if len(key) > 100:
+            return self.function(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)

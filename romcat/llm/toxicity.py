@@ -127,10 +127,10 @@ def score_toxicity(
 
     def start():
         model = shared.value
-        known = Memo(lambda word: tuple(m for m in word_marks(word) if m in model.weights))
+        known = Memo(lambda piece: [m for w in _WORD.findall(piece) for m in word_marks(w) if m in model.weights])
 
         def work(content: str) -> tuple[float]:
-            found = {m for marks in map(known.__getitem__, set(_WORD.findall(content.lower()))) for m in marks}
+            found = {m for marks in map(known.__getitem__, set(content.lower().split())) for m in marks}
             return (model.chance(sum(sorted(model.weights[m] for m in found))),)
 
         return work
