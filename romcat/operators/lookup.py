@@ -10,57 +10,35 @@ Jaro-Winkler score against the file's cleaned name, above a threshold:
 1. names and queries are de-duplicated;
 2. a query equal to a game name scores 1.0 and nothing can beat it (the score
    is 1.0 only for equal strings), so an equi-join settles those at once;
-3. for the other queries an equi-join on a blocking key (the first word,
-   lower-cased) scores likely partners and gives each query a bar to beat;
-4. every remaining (query, name) pair is settled exactly in tiles of queries
-   by names, where a lossless byte-multiset bound drops pairs that cannot reach
-   the bar and the rest are scored in vectorised batches.  When the unsettled
-   queries are few (their count and bytes are checked) they are broadcast and
-   each name partition is scored once in ``mapInPandas``; otherwise blocks of
-   queries meet chunks of names in ``cogroup().applyInPandas``.  Tiles write
-   only per-query winners.
+3. every other query is scored against a few names that start like it, two for
+   each of some prefix lengths, which gives it a bar to beat;
+4. what may still beat the bar is settled exactly on a grid of tasks (see
+   ``romcat.operators.fuzzy_tiles``), where a lossless byte-multiset bound
+   drops pairs that cannot reach it.
 
 Ties on the best score go to the first catalogue row in the fixed order.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from romcat.functions.hashes import content_crc32, content_md5, content_sha1, normalized_hash
 from romcat.functions.jaro import jaro_winkler_udf
 from romcat.functions.text import clean_filename
 from romcat.operators.catalog import ORDER_COLUMNS, order_key
-from romcat.operators.fuzzy_tiles import SCORE_DIGITS, best_in_tile
+from romcat.operators.fuzzy_tiles import SCORE_DIGITS, best_of_all
 from romcat.session import checkpointed, ship_package
 
 HASH_TYPES = ("md5", "crc", "sha1")
 DEFAULT_THRESHOLD = 0.6
-# Tile shape: queries per block and names per chunk.
-QUERY_BLOCK = 512
-NAME_CHUNK = 4096
-# Names per blocking key above which the key is not used for likely partners.
-BLOCK_LIMIT = 512
-# Unsettled queries up to these bounds are broadcast instead of tiled.
-BROADCAST_QUERIES = 200_000
-BROADCAST_BYTES = 32 * 1024 * 1024
-# Distinct game names up to this count (and BROADCAST_BYTES of text) are
-# broadcast to the queries when looking for likely partners.
-BROADCAST_NAMES = 1_000_000
+# Lengths of the beginnings that a query shares with its likely partners.
+PREFIXES = (2, 4, 6, 8, 11, 14, 18, 23, 30, 40)
 # Lookup output columns (the row fields a caller sees), in order.
 LOOKUP_COLUMNS = ["rom_name", "title", "platform", "category", "release_year", "description",
                   "size", "md5", "status", "system"]
 
-_TILE_SCHEMA = T.StructType(
-    [T.StructField("query", T.StringType()), T.StructField("game_name", T.StringType()),
-     T.StructField("score", T.DoubleType())]
-)
-
-
 _CHECKSUMS = {"crc": content_crc32, "md5": content_md5, "sha1": content_sha1}
 
 
@@ -119,9 +97,20 @@ def hash_lookup(files: DataFrame, catalog: DataFrame, hash_type: str = "md5",
     )
 
 
-def _block_key(text: Column) -> Column:
-    """First word, lower-cased: likely partners share it."""
-    return F.nullif(F.regexp_extract(F.lower(text), r"([0-9a-z]+)", 1), F.lit(""))
+def _beginnings(text: str) -> Column:
+    """The lower-cased beginnings of a text, one row each."""
+    lengths = F.filter(F.array(*map(F.lit, PREFIXES)), lambda n: n <= F.length(text))
+    return F.explode(F.transform(lengths, lambda n: F.lower(F.substring(F.col(text), F.lit(1), n)))).alias("beginning")
+
+
+def _likely_pairs(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """A few names that start like each query: the first and the last of each
+    beginning, so no beginning is a hot key however many names have it."""
+    ends = names.select("game_name", _beginnings("game_name")).groupBy("beginning").agg(
+        F.array(F.min("game_name"), F.max("game_name")).alias("ends")
+    )
+    met = queries.select("query", _beginnings("query")).join(ends, "beginning")
+    return met.select("query", F.explode("ends").alias("game_name")).distinct()
 
 
 def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -141,24 +130,8 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     exact = exact.filter(F.col("score") > threshold)
     rest = queries.join(exact.select("query"), "query", "left_anti")
     jw = jaro_winkler_udf()
-    # Likely partners share a blocking key.  Keys held by very many names are
-    # skipped here (their queries are still settled exactly by the tiles), so
-    # a common first word never becomes a hot join key.
-    keyed_names = names.select("game_name", _block_key(F.col("game_name")).alias("b")).filter(F.col("b").isNotNull())
-    usable = keyed_names.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= BLOCK_LIMIT)
-    keyed_queries = rest.select("query", _block_key(F.col("query")).alias("b"))
-    n_names = names.count()
-    if n_names <= BROADCAST_NAMES and _text_bytes(names, "game_name") <= BROADCAST_BYTES:
-        # Names checked small: broadcast them and spread the distinct queries
-        # over every core, so the scoring (far more work than the bytes
-        # suggest) never lands in a few tasks and no key is shuffled.
-        partners = keyed_names.join(usable.select("b"), "b")
-        queries_spread = keyed_queries.repartition(spark.sparkContext.defaultParallelism)
-        pairs = queries_spread.join(F.broadcast(partners), "b")
-    else:
-        pairs = keyed_queries.join(usable.select("b"), "b").join(keyed_names, "b")
     blocked = checkpointed(
-        pairs.select("query", "game_name", F.round(jw("game_name", "query"), SCORE_DIGITS).alias("score"))
+        _likely_pairs(rest, names).select("query", "game_name", F.round(jw("game_name", "query"), SCORE_DIGITS).alias("score"))
         .filter(F.col("score") > threshold)
     )
     bars = blocked.groupBy("query").agg(F.max("score").alias("bar"))
@@ -166,14 +139,7 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     if slack > 0:
         # No score exceeds 1.0, so a bar within ``slack`` of it is already good enough.
         pending = pending.filter(F.col("bar").isNull() | (F.col("bar") < 1.0 - slack))
-    pending = checkpointed(pending)
-    n_pending = pending.count()
-    if n_pending == 0 or n_names == 0:
-        tiles = spark.createDataFrame([], _TILE_SCHEMA)
-    elif n_pending <= BROADCAST_QUERIES and _text_bytes(pending, "query") <= BROADCAST_BYTES:
-        tiles = _scan_names_with_broadcast_queries(pending, names, n_names, threshold, slack)
-    else:
-        tiles = _tiles(pending, names, n_pending, n_names, threshold, slack)
+    tiles = best_of_all(checkpointed(pending), names, threshold, slack)
     found = exact.unionByName(blocked).unionByName(tiles)
     per_query = Window.partitionBy("query")
     return (
@@ -184,60 +150,6 @@ def fuzzy_name_matches(queries: DataFrame, names: DataFrame, threshold: float =
     )
 
 
-def _text_bytes(df: DataFrame, column: str) -> int:
-    return df.agg(F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first()[0]
-
-
-def _scan_names_with_broadcast_queries(pending: DataFrame, names: DataFrame, n_names: int,
-                                       threshold: float, slack: float) -> DataFrame:
-    """Few unsettled queries: broadcast them (size checked by the caller) and
-    stream every name partition through the tile scorer once."""
-    spark = pending.sparkSession
-    queries = spark.sparkContext.broadcast(pending.select("query", "bar").toPandas())
-    # Whole waves: a multiple of the cores, at most one name chunk per task.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores * math.ceil(max(1, math.ceil(n_names / NAME_CHUNK)) / cores)
-
-    def score(batches):
-        import pandas as pd
-
-        q_all = queries.value
-        for batch in batches:
-            for start in range(0, len(batch), NAME_CHUNK):
-                chunk = batch.iloc[start:start + NAME_CHUNK]
-                for q0 in range(0, len(q_all), QUERY_BLOCK):
-                    out = best_in_tile(q_all.iloc[q0:q0 + QUERY_BLOCK], chunk, threshold, slack)
-                    if len(out):
-                        yield out
-        yield pd.DataFrame({"query": pd.Series(dtype=str), "game_name": pd.Series(dtype=str),
-                            "score": pd.Series(dtype="float64")})
-
-    return names.select("game_name").repartition(partitions).mapInPandas(score, _TILE_SCHEMA)
-
-
-def _tiles(pending: DataFrame, names: DataFrame, n_pending: int, n_names: int,
-           threshold: float, slack: float) -> DataFrame:
-    """Many unsettled queries: blocks of queries meet chunks of names in tiles."""
-    q_blocks = max(1, math.ceil(n_pending / QUERY_BLOCK))
-    n_chunks = max(1, math.ceil(n_names / NAME_CHUNK))
-    n_tiles = q_blocks * n_chunks
-    q_side = pending.select(
-        "query", "bar",
-        F.pmod(F.xxhash64("query"), F.lit(q_blocks)).cast("int").alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1).cast("int"))).alias("nc"),
-    ).repartition(n_tiles, "qb", "nc")
-    n_side = names.select(
-        "game_name",
-        F.pmod(F.xxhash64("game_name"), F.lit(n_chunks)).cast("int").alias("nc"),
-        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1).cast("int"))).alias("qb"),
-    ).repartition(n_tiles, "qb", "nc")
-
-    def tile(q_pdf, n_pdf):
-        return best_in_tile(q_pdf, n_pdf, threshold, slack)
-
-    return q_side.groupBy("qb", "nc").cogroup(n_side.groupBy("qb", "nc")).applyInPandas(tile, _TILE_SCHEMA)
-
-
 def fuzzy_matches(files: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                   platform: str | None = None, slack: float = 0.0) -> DataFrame:
     """Per local file with a fuzzy match: path, score and ``best`` (chosen row)."""

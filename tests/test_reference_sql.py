@@ -61,11 +61,11 @@ def test_job_matches_reference_sql(spark, tables_dir, name):
 
 
 @pytest.mark.parametrize("tables_dir", dataset_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
-def test_fuzzy_lookup_through_many_small_tiles(spark, tables_dir, monkeypatch):
-    """The tiled plan (used when unsettled queries are many) gives the same answer."""
-    from romcat.operators import lookup
+def test_fuzzy_lookup_on_a_grid_of_many_blocks(spark, tables_dir, monkeypatch):
+    """More queries than one task holds give the same answer."""
+    from romcat.operators import fuzzy_tiles
 
-    monkeypatch.setattr(lookup, "BROADCAST_QUERIES", 0)
-    monkeypatch.setattr(lookup, "QUERY_BLOCK", 16)
-    monkeypatch.setattr(lookup, "NAME_CHUNK", 64)
-    assert_same(identify.fuzzy_lookup(spark, tables_dir), duck(tables_dir), identify.FUZZY_LOOKUP_SQL, "tiled")
+    monkeypatch.setattr(fuzzy_tiles, "QUERIES_PER_TASK", 10)
+    monkeypatch.setattr(fuzzy_tiles, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(fuzzy_tiles, "NAME_CHUNK", 64)
+    assert_same(identify.fuzzy_lookup(spark, tables_dir), duck(tables_dir), identify.FUZZY_LOOKUP_SQL, "grid")
