@@ -128,10 +128,10 @@ def identify_languages(
             words = _WORD.findall(piece)
             if not words:
                 return nothing
-            totals = map(sum, zip(*map(scores.__getitem__, words), strict=True))
+            totals = map(sum, zip(*map(model.score, words), strict=True))
             return struct.pack(f"{size + 1}d", *totals, len(words))
 
-        scores, known = Memo(model.score, 300_000), Memo(weigh, 300_000)
+        known = Memo(weigh, 100_000)
 
         def work(content: str) -> tuple[str, float]:
             pieces = Counter(content.lower().split())

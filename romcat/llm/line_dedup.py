@@ -72,14 +72,15 @@ def repeated_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     def align(batches):
         import pyarrow as pa
 
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                blocks = common_blocks(row["earlier"], row["later"])
-                found.append([b for b in blocks if sum(row["size"][b[0] : b[1] + 1]) >= least])
-            kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
-            blocks = pa.array([[{"a": a, "b": b} for a, b in x] for x in found], kind)
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), blocks], ["doc", "blocks"])
+        kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+        for whole in batches:
+            # A hundred pairs at a time: documents that share lines are often long.
+            for at in range(0, whole.num_rows, 100):
+                batch, found = whole.slice(at, 100), []
+                for row in batch.to_pylist():
+                    blocks = common_blocks(row["earlier"], row["later"])
+                    found.append([{"a": a, "b": b} for a, b in blocks if sum(row["size"][a : b + 1]) >= least])
+                yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, kind)], ["doc", "blocks"])
 
     kind = lines.schema["doc"].dataType.simpleString()
     aligned = both.select("doc", F.col("lines.line").alias("later"), F.col("lines.size").alias("size"), "earlier").mapInArrow(
