@@ -79,6 +79,12 @@ def catalog_resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load_rows(store, load_id)
 
 
+def update_catalogue(spark: SparkSession, store_path: str, folder: str) -> DataFrame:
+    """Bring the catalogue kept at ``store_path`` up to date with a real folder of
+    documents; the store is made on the first run.  Returns what the run did."""
+    return ingest_plans.update_from_folder(CatalogStore(spark, store_path), folder)
+
+
 def catalog_fresh_rebuild(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     store = new_store(spark, "catalogue-fresh")
     import_settings(store, settings(spark, tables_dir))

@@ -181,3 +181,18 @@ def test_legacy_rows_follow_the_laws(spark, tables_dir):
     assert not (game_only - xml_all)
     # Every block-dialect row is also read by the line dialect.
     assert not (block - line)
+
+
+def test_lasting_catalogue_follows_a_growing_folder(spark, tmp_path):
+    """Documents made up for this test: one good, one broken and later mended, one late."""
+    folder, store = tmp_path / "dats", str(tmp_path / "kept")
+    whole = '<datafile><game name="Ant Run"><rom name="{}" size="1"/></game></datafile>'
+    (folder / "_old").mkdir(parents=True)
+    (folder / "_old" / "A - Games.dat").write_text(whole.format("a.bin"))
+    (folder / "B - Games.dat").write_text("<datafile><game>")
+    assert tuple(loads.update_catalogue(spark, store, str(folder)).first()) == (2, 1, 0, 1, 1, 1)
+    (folder / "B - Games.dat").write_text(whole.format("b.bin"))
+    (folder / "C - Games.dat").write_text(whole.format("c.bin"))
+    assert tuple(loads.update_catalogue(spark, store, str(folder)).first()) == (3, 2, 1, 0, 2, 3)
+    assert tuple(loads.update_catalogue(spark, store, str(folder)).first()) == (3, 0, 3, 0, 0, 3)
+    assert {r.rom_name for r in CatalogStore(spark, store).catalogue().collect()} == {"a.bin", "b.bin", "c.bin"}
