@@ -45,7 +45,7 @@ class LanguageModel:
         if known is not None:
             return known
         for size in range(LONGEST, 0, -1):
-            known = self.grams[size]
+            known = self.grams.get(size, {})
             found = [known[g] for g in _grams(word, size) if g in known]
             if found:
                 return tuple([sum(x) / len(found) for x in zip(*found, strict=True)])
