@@ -4,14 +4,17 @@ Documents that share a line are found through the line's hash, each paired with
 the earliest document that has it: one pair a line, however common the line is.
 Each pair is aligned by patience diff.  Its anchors are the rare lines, those
 that occur once in either document; they grow over equal neighbours into common
-blocks.  Blocks are deleted from the later document, so the earliest copy of a
-passage stays.
+blocks, and the gaps between blocks are aligned again.  Passages that are repeated
+or stand in another order have no place in an alignment, so what it leaves is
+looked up in the whole earlier document.  Blocks are deleted from the later
+document, so the earliest copy of a passage stays.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +23,8 @@ from romcat.llm.groups import written
 from romcat.session import ship_package
 
 
-def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """First and last place in ``later`` of each block that both have in order."""
-    once = {x for x, n in Counter(earlier).items() if n == 1} & {x for x, n in Counter(later).items() if n == 1}
-    place = {x: i for i, x in enumerate(earlier) if x in once}
-    anchors = [(i, place[x]) for i, x in enumerate(later) if x in once]
-    # Longest run of anchors that rises in both documents.
+def _rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest run of anchors that rises in both documents."""
     ends, tops, before = [], [], [-1] * len(anchors)
     for n, (_, at) in enumerate(anchors):
         pile = bisect_left(ends, at)
@@ -35,19 +34,107 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]
     while n >= 0:
         chain.append(anchors[n])
         n = before[n]
+    return chain[::-1]
+
+
+def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
+    """First and last place in ``later`` of each block that both have in order."""
     blocks: list[tuple[int, int]] = []
-    done = done_earlier = -1
-    for i, j in reversed(chain):
-        if i <= done:
+    gaps = [(0, len(later), 0, len(earlier))]
+    while gaps:
+        at, stop, at_earlier, stop_earlier = gaps.pop()
+        mine, its = later[at:stop], earlier[at_earlier:stop_earlier]
+        if not mine or not its:
+            continue
+        once = {x for x, n in Counter(its).items() if n == 1} & {x for x, n in Counter(mine).items() if n == 1}
+        place = {x: i for i, x in enumerate(its, at_earlier) if x in once}
+        chain = _rising([(i, place[x]) for i, x in enumerate(mine, at) if x in once])
+        for i, j in chain:
+            if i < at:
+                continue
+            start, end = i, i + 1
+            while start > at and j - i + start > at_earlier and later[start - 1] == earlier[j - i + start - 1]:
+                start -= 1
+            while end < stop and j - i + end < stop_earlier and later[end] == earlier[j - i + end]:
+                end += 1
+            blocks.append((start, end - 1))
+            gaps.append((at, start, at_earlier, j - i + start))
+            at, at_earlier = end, j - i + end
+        if chain:
+            gaps.append((at, stop, at_earlier, stop_earlier))
+    return sorted(blocks)
+
+
+class Passages:
+    """All runs of lines in a document, as a suffix automaton: built and read in
+    time in proportion to the lines, however often a line is repeated."""
+
+    def __init__(self, lines: list[int]):
+        self.after: list[dict[int, int]] = [{}]
+        self.shorter, self.size = [-1], [0]
+        after, shorter, size, last = self.after, self.shorter, self.size, 0
+        for line in lines:
+            new, at = len(after), last
+            after.append({})
+            shorter.append(0)
+            size.append(size[last] + 1)
+            while at >= 0 and line not in after[at]:
+                after[at][line] = new
+                at = shorter[at]
+            if at >= 0:
+                to = after[at][line]
+                if size[to] > size[at] + 1:
+                    whole, to = to, len(after)
+                    after.append(dict(after[whole]))
+                    shorter.append(shorter[whole])
+                    size.append(size[at] + 1)
+                    while at >= 0 and after[at].get(line) == whole:
+                        after[at][line] = to
+                        at = shorter[at]
+                    shorter[whole] = to
+                shorter[new] = to
+            last = new
+
+    def longest(self, lines: list[int]) -> list[int]:
+        """For each line, the length of the longest run that ends with it."""
+        found, at, length = [], 0, 0
+        for line in lines:
+            while at and line not in self.after[at]:
+                at = self.shorter[at]
+                length = self.size[at]
+            if line in self.after[at]:
+                at, length = self.after[at][line], length + 1
+            found.append(length)
+        return found
+
+
+def shared_blocks(earlier: list[int], later: list[int], size: list[int], least: int) -> list[tuple[int, int]]:
+    """Blocks of ``later`` that ``earlier`` has, each of ``least`` characters or
+    more by the lines' ``size``.  No such block is left between them."""
+    upto = list(accumulate(size, initial=0))
+    blocks = [(a, b) for a, b in common_blocks(earlier, later) if upto[b + 1] - upto[a] >= least]
+    known = set(earlier)
+    open_lines = [x in known for x in later]
+    for a, b in blocks:
+        open_lines[a : b + 1] = [False] * (b + 1 - a)
+    passages, stop = None, 0
+    for is_open, run in groupby(open_lines):
+        start, stop = stop, stop + len(list(run))
+        if not is_open or upto[stop] - upto[start] < least:
+            continue
+        if stop - start == 1:
+            blocks.append((start, start))
             continue
-        start, end = i, i
-        while start - 1 > done and j - (i - start) - 1 > done_earlier and later[start - 1] == earlier[j - (i - start) - 1]:
-            start -= 1
-        while end + 1 < len(later) and j + end - i + 1 < len(earlier) and later[end + 1] == earlier[j + end - i + 1]:
-            end += 1
-        blocks.append((start, end))
-        done, done_earlier = end, j + end - i
-    return blocks
+        passages = passages or Passages(earlier)
+        longest, end = passages.longest(later[start:stop]), stop
+        while end > start:
+            first = end - longest[end - 1 - start]
+            if upto[end] - upto[first] >= least:
+                blocks.append((first, end - 1))
+                end = first
+            else:
+                end -= 1
+    return sorted(blocks)
 
 
 def repeated_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 20) -> DataFrame:
@@ -78,8 +165,8 @@ def repeated_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             for at in range(0, whole.num_rows, 100):
                 batch, found = whole.slice(at, 100), []
                 for row in batch.to_pylist():
-                    blocks = common_blocks(row["earlier"], row["later"])
-                    found.append([{"a": a, "b": b} for a, b in blocks if sum(row["size"][a : b + 1]) >= least])
+                    blocks = shared_blocks(row["earlier"], row["later"], row["size"], least)
+                    found.append([{"a": a, "b": b} for a, b in blocks])
                 yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, kind)], ["doc", "blocks"])
 
     kind = lines.schema["doc"].dataType.simpleString()

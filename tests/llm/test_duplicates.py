@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from romcat.llm.decontamination import find_contamination
-from romcat.llm.line_dedup import common_blocks, dedup_lines
+from romcat.llm.line_dedup import common_blocks, dedup_lines, shared_blocks
 from romcat.llm.minhash import near_duplicates
 from romcat.llm.vector_index import near_vectors
 
@@ -68,6 +68,29 @@ def test_lines(spark):
     }
 
 
+def test_repeated_and_reordered_lines(spark):
+    a, b, c = ("a long line number %d of text" % i for i in range(3))
+    texts = {1: f"{a}\nx\n{a}\n{b}\n{c}", 2: f"own\n{a}\nend", 3: f"{b}\nown\n{b}", 4: f"{c}\nown\n{b}\n{a}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: texts[1], 2: "own\nend", 3: "own", 4: "own"}
+
+
+def test_no_shared_block_is_left():
+    rng = random.Random(3)
+    for _ in range(3000):
+        earlier, later = ([rng.randrange(6) for _ in range(rng.randrange(14))] for _ in range(2))
+        size = [3 * x for x in later]
+        runs = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}
+        blocks = shared_blocks(earlier, later, size, 10)
+        assert all(tuple(later[a : b + 1]) in runs and sum(size[a : b + 1]) >= 10 for a, b in blocks)
+        gone = [i for a, b in blocks for i in range(a, b + 1)]
+        assert len(gone) == len(set(gone))
+        for i in range(len(later)):
+            for j in range(i + 1, len(later) + 1):
+                if not set(gone) & set(range(i, j)) and tuple(later[i:j]) in runs:
+                    assert sum(size[i:j]) < 10
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(4)
     word = lambda: rng.choice(["Über", "ab", "c3", "D", "é", "KELVIN", "ΣΑΣ", "x"]) + str(rng.randrange(9))
