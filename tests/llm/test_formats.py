@@ -14,7 +14,22 @@ def test_main_text(spark):
             (4, None, None), (5, "no host", ""), (6, "http://b.example", "text only <p"), (1, "http://A.example/x", PAGE)]
     got = sorted(tuple(r) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text", "n_chars").collect())
     main = "Title & more\nOne two three\na < b ©"
-    assert got == [(1, main, len(main))] * 2 + [(2, "", 0), (3, "Plain", 5), (4, "", 0), (5, "", 0), (6, "text only", 9)]
+    assert got == [(1, main, len(main))] * 2 + [(2, "Moved.", 6), (3, "Plain", 5), (4, "", 0), (5, "", 0), (6, "text only", 9)]
+
+
+def test_main_text_of_several_templates(spark):
+    story = "<body><div>Site name</div><div><p>Welcome</p>%s<p>All rights reserved</p></div>"
+    pages = {
+        "a/1": (story % "<p>One</p><p>more</p>", "One\nmore"), "a/2": (story % "<p>Two</p>", "Two"), "a/3": (story % "<ul><li>Three</ul>", "Three"),
+        "a/4": ("<nav>Menu</nav><article><p>Marked</article>", "Marked"),
+        "b/1": ("<form><nav>Menu</nav><article><p>In a form</article><aside><article>Teaser</article></aside></form>", "In a form"),
+        "b/2": ("<div class='has-sidebar'><p>Beside</p><div class='sidebar'>Links</div></div>", "Beside"),
+        "b/3": ("<head><title>t</title><body><p>No end of head</p>", "No end of head"),
+        "b/4": ("<main><p>Story</p><div class='comments'><article>First!</article></div></main>", "Story"),
+    }
+    rows = [(k, f"http://{k[0]}.example/{k[2]}", page) for k, (page, _) in pages.items()]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: text for k, (_, text) in pages.items()}
 
 
 def test_alignment_finds_optional_and_repeated_slots():
