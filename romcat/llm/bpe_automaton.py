@@ -18,9 +18,9 @@ tries long tokens first and never enters a state twice at the same letter.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from romcat.llm.texts import Memo, map_texts
 from romcat.llm.word_bpe import WordBpe, shared_spec, tokenizer_spec
@@ -77,12 +77,13 @@ class BpeAutomaton:
 def encode_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", spec: str | None = None
 ) -> DataFrame:
-    """Token ids and decoded text of every document, as digests and a count.
+    """Token ids and decoded text of every document.
 
-    Columns: ``key``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
-    one space), ``decoded_sha256`` (of the decoded text: the arc labels, joined
-    by one space) and ``ids``.  A null or empty text has no tokens.  Repeated
-    rows give repeated results; other columns are ignored.
+    Columns: ``key``, ``n_tokens``, ``ids``, ``decoded`` (the arc labels, joined by
+    one space), ``ids_sha256`` (of the decimal ids joined by one space) and
+    ``decoded_sha256``.  The digests are computed only where they are read.  A null
+    or empty text has no tokens.  Repeated rows give repeated results; other
+    columns are ignored.
     """
     spec = shared_spec(docs.sparkSession, spec or tokenizer_spec("word_bpe_49k.json"))
 
@@ -92,19 +93,36 @@ def encode_documents(
 
         words = Memo(automaton.encode, 300_000)
 
-        def coded(piece: str) -> tuple[str, str, int]:
+        def coded(piece: str) -> tuple[bytes, str]:
             tokens = [x for w in bpe.words(piece) for x in ([w] if w in bpe.special else words[w])]
-            ids = [str(bpe.special[x] if x in bpe.special else bpe.ids[x]) for x in tokens]
-            return " ".join(ids), " ".join(tokens), len(tokens)
+            ids = [bpe.special[x] if x in bpe.special else bpe.ids[x] for x in tokens]
+            return np.array(ids, np.int32).tobytes(), " ".join(tokens)
 
         known = Memo(coded, 300_000)
 
-        def work(content: str) -> tuple[int, str, str]:
+        def work(content: str) -> tuple[int, np.ndarray, str]:
             found = [known[x] for x in bpe.pieces(content)]
-            ids, labels = " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
-            count = sum([x[2] for x in found])
-            return count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(labels.encode()).hexdigest()
+            ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
+            return len(ids), ids, " ".join([x[1] for x in found])
 
         return work
 
-    return map_texts(docs, [key], text, "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+    coded = map_texts(docs, [key], text, "n_tokens long, ids array<int>, decoded string", start)
+    return coded.withColumns({"ids_sha256": F.sha2(_spaced("ids"), 256), "decoded_sha256": F.sha2("decoded", 256)})
+
+
+def _spaced(ids: str) -> Column:
+    return F.array_join(F.col(ids).cast("array<string>"), " ")
+
+
+def decode_documents(coded: DataFrame, key: str = "doc_id", ids: str = "ids", spec: str | None = None) -> DataFrame:
+    """``key`` and ``decoded``, the text that given token ids stand for, as
+    ``encode_documents`` gives it.  Ids that no token has are left out."""
+    spec = shared_spec(coded.sparkSession, spec or tokenizer_spec("word_bpe_49k.json"))
+
+    def start():
+        bpe = WordBpe(spec.value)
+        labels = {str(i): token for token, i in (bpe.ids | bpe.special).items()}
+        return lambda content: (" ".join([labels[x] for x in content.split() if x in labels]),)
+
+    return map_texts(coded.select(key, _spaced(ids).alias("_ids")), [key], "_ids", "decoded string", start)

@@ -35,7 +35,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    return bpe_automaton.encode_documents(table(spark, folder, "documents"))
+    coded = bpe_automaton.encode_documents(table(spark, folder, "documents"))
+    return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

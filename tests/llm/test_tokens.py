@@ -5,7 +5,7 @@ import os
 
 from tokenizers import Tokenizer
 
-from romcat.llm.bpe_automaton import encode_documents
+from romcat.llm.bpe_automaton import decode_documents, encode_documents
 from romcat.llm.token_counts import CountTransducer, count_tokens
 from romcat.llm.word_bpe import WordBpe, tokenizer_spec
 
@@ -35,6 +35,16 @@ def test_encoding_and_counts_equal_the_library(spark):
         assert (count.n_tokens, count.n_bytes, count.over_limit) == (len(ids), len(text.encode()), len(ids) > 2048)
 
 
+def test_ids_and_decoding_equal_the_library(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    coded, library = encode_documents(docs), _library()
+    decoded = {r.doc_id: r.decoded for r in decode_documents(coded).collect()}
+    for row in coded.collect():
+        ids = library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.ids == ids
+        assert row.decoded == decoded[row.doc_id] == library.decode(ids, skip_special_tokens=False)
+
+
 def test_chunks_of_any_size_compose_to_the_same_count():
     transducer = CountTransducer(WordBpe(tokenizer_spec(NAME)), limit=50)
     for text in filter(None, TEXTS):
