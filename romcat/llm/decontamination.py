@@ -70,7 +70,8 @@ def find_contamination(
 
     Columns: ``key``, ``n_words``, ``n_hit`` (words inside a shared run),
     ``n_items``, ``items_sha256`` (of the items' keys, sorted as strings and
-    joined by commas) and ``contaminated``.  Null and empty texts have no words.
+    joined by commas), ``contaminated`` and ``long_run`` (whether a shared run has
+    all 10 words, not just those of a shorter item).  Null and empty texts have no words.
     Items with a null key or without words are left out; items that share a key
     count as one.  Repeated documents give repeated results; other columns are
     ignored.
@@ -130,6 +131,7 @@ def find_contamination(
         key,
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct("hits.item")).alias("items"),
+        F.exists("hits", lambda x: x["run"] == RUN).alias("long_run"),
     ).dropDuplicates([key])
     items_found = F.coalesce("items", F.array().cast("array<string>"))
     return scanned.select(key, F.col("n_words").cast("long").alias("n_words")).join(hits, key, "left").select(
@@ -139,4 +141,5 @@ def find_contamination(
         F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.array_join(items_found, ","), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
+        F.coalesce("long_run", F.lit(False)).alias("long_run"),
     )

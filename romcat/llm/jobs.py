@@ -56,7 +56,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and how much of it."""
-    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    found = decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.drop("long_run")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
