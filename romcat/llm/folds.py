@@ -13,5 +13,7 @@ def held_out(key: str = "doc_id") -> Column:
 
 def sampled(key: str, rows: int, wanted: int) -> Column:
     """True for about ``wanted`` of ``rows`` rows, the same ones in every run."""
-    share = min(1.0, wanted / max(rows, 1))
-    return F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+    share, million = min(1.0, wanted / max(rows, 1)), 1_000_000
+    number = F.xxhash64(F.col(key), F.lit("sample"))
+    place = F.pmod(number, F.lit(million)) * million + F.pmod(F.shiftright(number, 20), F.lit(million))
+    return place < int(share * million**2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from romcat.llm import (
     bpe_automaton,
@@ -11,6 +12,7 @@ from romcat.llm import (
     language_id,
     line_dedup,
     minhash,
+    personal_data,
     token_counts,
     toxicity,
     vector_index,
@@ -68,3 +70,17 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_wrappers.extract_main_text(table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, so that it can be masked: how many
+    plain forms of each kind, their digest, and all spans."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    base = F.filter("spans", lambda x: x["base"])
+    counts = [F.size(F.filter(base, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.span_text(base), 256).alias("base_sha256"),
+        personal_data.span_text(F.col("spans")).alias("spans"),
+    )
