@@ -77,10 +77,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     plain forms of each kind, their digest, and all spans."""
     found = personal_data.find_personal_data(table(spark, folder, "documents"))
     base = F.filter("spans", lambda x: x["base"])
-    counts = [F.size(F.filter(base, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+
+    def count(kind: str):
+        return F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *map(count, ("email", "ip", "card", "phone")),
         F.sha2(personal_data.span_text(base), 256).alias("base_sha256"),
         personal_data.span_text(F.col("spans")).alias("spans"),
     )
