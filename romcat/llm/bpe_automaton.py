@@ -13,11 +13,15 @@ was copied from and when; `BpeAutomaton.follows` walks back through the copies
 and remembers the answer as a table entry.
 
 A word has one path through the automaton that spells it.  The search for it
-tries long tokens first and never enters a state twice at the same letter.
+tries long tokens first and never enters a state twice at the same letter.  Arcs
+are labelled with tokens, so decoding emits the labels of the path's arcs.
 """
 
 from __future__ import annotations
 
+from array import array
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +36,16 @@ class BpeAutomaton:
     def __init__(self, bpe: WordBpe):
         self.bpe = bpe
         self.follows = Memo(self._follows, 2_000_000)
-        self._longest = max(map(len, bpe.ids))
+        self._size = max(bpe.ids.values()) + 1
+        self._labels = {i: token for token, i in bpe.ids.items()}
+        #: The same answers by number: the first token's id times ``_size``, plus the second's.
+        self._arcs = Memo(lambda arc: self._follows(tuple(self._labels[i] for i in divmod(arc, self._size))), 500_000)
+        inner = [x for x in bpe.ids if not x.endswith(bpe.end)]
+        lengths: dict[str, set[int]] = {}
+        for token in filter(lambda x: len(x) > 2, inner):
+            lengths.setdefault(token[:3], set()).add(len(token))
+        #: How long the tokens are that begin with three letters, the longest first.
+        self._lengths = {x: (*sorted(n, reverse=True), 2, 1) for x, n in lengths.items()}
 
     def _follows(self, pair: tuple[str, str]) -> bool:
         """May the second token follow the first?  Undoes the later of the two
@@ -52,63 +65,80 @@ class BpeAutomaton:
                 # Of two overlapping places for the same merge, the first one wins.
                 before, right = b + (b > a), right_start
 
-    def encode(self, word: str) -> list[str]:
-        """The tokens of one word that is not a special string."""
-        letters, ids, follows = self.bpe.spell(word), self.bpe.ids, self.follows
-        size, longest = len(letters), self._longest
-        tokens, starts, dead = [], [], set()
-        at, end = 0, min(size, longest)
+    def encode(self, word: str) -> list[int]:
+        """The token ids of one word that is not a special string."""
+        letters, ids, arcs, many = self.bpe.spell(word), self.bpe.ids, self._arcs, self._size
+        size, tokens, starts, dead = len(letters), [], [], set()
+        at, stop = 0, size
         while at < size:
-            while end > at:
-                token = letters[at:end] if end < size else letters[at:] + self.bpe.end
-                if token in ids and (not tokens or follows[tokens[-1], token]) and (end, token) not in dead:
+            arc = tokens[-1] * many if tokens else -1
+            for end in (size, *[at + n for n in self._lengths.get(letters[at : at + 3], (2, 1)) if at + n < size]):
+                if end > stop:
+                    continue
+                token = ids.get(letters[at:end] if end < size else letters[at:] + self.bpe.end)
+                if token is not None and (arc < 0 or arcs[arc + token]) and (end, token) not in dead:
+                    tokens.append(token)
+                    starts.append(at)
+                    at, stop = end, size
                     break
-                end -= 1
-            if end > at:
-                tokens.append(token)
-                starts.append(at)
-                at, end = end, min(size, end + longest)
             else:  # no path from here: leave the last token for a shorter one
                 dead.add((at, tokens.pop()))
-                at, end = starts.pop(), at - 1
+                at, stop = starts.pop(), at - 1
         return tokens
 
 
+class WordEncoder:
+    """Encodes texts, remembering the ids of words and of what stands between blanks."""
+
+    def __init__(self, spec: str):
+        self.bpe = bpe = WordBpe(spec)
+        automaton = BpeAutomaton(bpe)
+        self._words = Memo(lambda word: array("i", automaton.encode(word)).tobytes(), 200_000)
+        special = {x: array("i", [i]).tobytes() for x, i in bpe.special.items()}
+        self._pieces = Memo(lambda piece: b"".join([special.get(w) or self._words[w] for w in bpe.words(piece)]), 300_000)
+        self._labels = np.array([""] * (max(*bpe.ids.values(), *bpe.special.values()) + 1), object)
+        for token, i in (bpe.ids | bpe.special).items():
+            self._labels[i] = token
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self.bpe.pieces(text))), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(self._labels[ids].tolist())
+
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> WordEncoder:
+    """Kept by a Python worker from one task to the next, with all it remembers."""
+    return WordEncoder(spec)
+
+
 def encode_documents(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", spec: str | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", spec: str | None = None, with_text: bool = True
 ) -> DataFrame:
-    """Token ids and decoded text of every document.
+    """Token ids of every document, and the text they decode to.
 
-    Columns: ``key``, ``n_tokens``, ``ids``, ``decoded`` (the arc labels, joined by
-    one space), ``ids_sha256`` (of the decimal ids joined by one space) and
-    ``decoded_sha256``.  The digests are computed only where they are read.  A null
-    or empty text has no tokens.  Repeated rows give repeated results; other
-    columns are ignored.
+    Columns: ``key``, ``n_tokens``, ``ids`` and ``ids_sha256`` (of the decimal ids
+    joined by one space); ``with_text`` adds ``decoded`` (the arc labels, joined by
+    one space) and ``decoded_sha256``.  The digests are computed only where they are
+    read.  A null or empty text has no tokens.  Repeated rows give repeated results;
+    other columns are ignored.
     """
     spec = shared_spec(docs.sparkSession, spec or tokenizer_spec("word_bpe_49k.json"))
 
     def start():
-        bpe = WordBpe(spec.value)
-        automaton = BpeAutomaton(bpe)
-
-        words = Memo(automaton.encode, 300_000)
-
-        def coded(piece: str) -> tuple[bytes, str]:
-            tokens = [x for w in bpe.words(piece) for x in ([w] if w in bpe.special else words[w])]
-            ids = [bpe.special[x] if x in bpe.special else bpe.ids[x] for x in tokens]
-            return np.array(ids, np.int32).tobytes(), " ".join(tokens)
-
-        known = Memo(coded, 300_000)
+        encoder = _encoder(spec.value)
 
-        def work(content: str) -> tuple[int, np.ndarray, str]:
-            found = [known[x] for x in bpe.pieces(content)]
-            ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
-            return len(ids), ids, " ".join([x[1] for x in found])
+        def work(content: str) -> tuple:
+            ids = encoder.encode(content)
+            return (len(ids), ids, encoder.decode(ids)) if with_text else (len(ids), ids)
 
         return work
 
-    coded = map_texts(docs, [key], text, "n_tokens long, ids array<int>, decoded string", start)
-    return coded.withColumns({"ids_sha256": F.sha2(_spaced("ids"), 256), "decoded_sha256": F.sha2("decoded", 256)})
+    fields = "n_tokens long, ids array<int>" + ", decoded string" * with_text
+    coded = map_texts(docs, [key], text, fields, start)
+    digests = {"ids_sha256": F.sha2(_spaced("ids"), 256)}
+    return coded.withColumns(digests | ({"decoded_sha256": F.sha2("decoded", 256)} if with_text else {}))
 
 
 def _spaced(ids: str) -> Column:

@@ -42,17 +42,22 @@ def map_texts(
 
 
 class Memo(dict):
-    """``function`` of each word, kept until ``limit`` of them are known.  Words of
+    """``function`` of each word, for up to ``limit`` words.  When half of them are
+    new, those not asked for since are forgotten, so frequent ones stay.  Words of
     over a hundred characters are rare and not kept, so memory stays bounded."""
 
     def __init__(self, function: Callable, limit: int = 500_000):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, key):
-        if len(key) > 100:
+        if isinstance(key, str) and len(key) > 100:
             return self.function(key)
-        if len(self) >= self.limit:
+        if 2 * len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        self[key] = value
         return value

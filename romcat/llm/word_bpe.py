@@ -55,7 +55,7 @@ class WordBpe:
 
     def words(self, text: str) -> list[str]:
         """The words of a text in order, special strings among them."""
-        if any(x in text for x in self.special):
+        if self._special.search(text):
             parts = self._special.split(text)
             return [w for p in parts for w in ([p] if p in self.special else self._plain(p))]
         return self._plain(text)
