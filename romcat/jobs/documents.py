@@ -10,6 +10,8 @@ from romcat.functions.text import path_metadata_columns, release_tag as release_
 from romcat.functions.text import release_year, title_of
 from romcat.jobs.inputs import documents
 from romcat.operators import duplicates, summaries
+from romcat.plans.ingest import ingest_batch
+from romcat.plans.store import new_store
 from romcat.plans.tables import write_staged_chunks
 from romcat.schema import CATALOG_COLUMNS
 from romcat.session import scratch_folder
@@ -80,9 +82,10 @@ def polyglot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = listing.candidates(documents(spark, tables_dir))
-    recs = polyglot.scan_records(files)
-    return recs.filter(F.col("kind") == "reject").select("path", "dat_filename", "fmt", "error_class")
+    """Load every document; returns the store's table of those it set aside."""
+    store = new_store(spark, "catalogue-rejects")
+    ingest_batch(store, documents(spark, tables_dir))
+    return store.rejected().select("path", "dat_filename", "fmt", "error_class")
 
 
 def title_year(spark: SparkSession, tables_dir: str) -> DataFrame:

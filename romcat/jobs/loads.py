@@ -16,6 +16,7 @@ from romcat.jobs.inputs import (
 )
 from romcat.plans import ingest as ingest_plans
 from romcat.plans import tables
+from romcat.plans.progress import Progress
 from romcat.plans.store import CatalogStore, new_load_id, new_store
 from romcat.functions.text import basename
 from romcat.schema import CATALOG_COLUMNS
@@ -72,8 +73,10 @@ def stream_catalog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continue the load whose ledger is given; returns the rows added by this run."""
     store = new_store(spark, "catalogue-resume")
-    load_id = ingest_plans.resume_ingest(store, documents(spark, tables_dir), basename_ledger(spark, tables_dir))
+    import_basename_ledger(store, basename_ledger(spark, tables_dir))
+    load_id = ingest_plans.resume_ingest(store, documents(spark, tables_dir))
     if load_id is None:
         return spark.createDataFrame([], staged_catalogue(spark, tables_dir).schema)
     return tables.load_rows(store, load_id)
@@ -93,10 +96,24 @@ def catalog_fresh_rebuild(spark: SparkSession, tables_dir: str, root: str = DEFA
 
 
 def changed_file_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a store with the given ledger up to date; returns what was done to each file."""
     store = new_store(spark, "catalogue-reload")
-    return ingest_plans.reload_changed(
-        store, documents(spark, tables_dir), basename_ledger(spark, tables_dir), scratch_folder(spark, "reload-staging")
-    )
+    import_basename_ledger(store, basename_ledger(spark, tables_dir))
+    return ingest_plans.reload_changed(store, documents(spark, tables_dir), scratch_folder(spark, "reload-staging"))
+
+
+def load_progress(spark: SparkSession, tables_dir: str, progress: Progress | None = None) -> DataFrame:
+    """Load every document and return the calls that a progress display gets: the
+    bytes done and in total, once for each document.  ``progress`` gets them too."""
+    calls: list[tuple[int, int, int]] = []
+
+    def note(done: int, total: int) -> None:
+        calls.append((len(calls) + 1, done, total))
+        if progress:
+            progress(done, total)
+
+    ingest_plans.ingest_batch(new_store(spark, "catalogue-progress"), documents(spark, tables_dir), DEFAULT_ROOT, progress=note)
+    return spark.createDataFrame(calls, "call int, bytes_done long, bytes_total long")
 
 
 def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,18 +110,24 @@ class CatalogStore:
         return df.filter(F.col("kind") == kind).join(self.live_loads(), "load_id", "left_semi")
 
     def write_records(self, records: DataFrame, load_id: str, processed_at: datetime.datetime) -> None:
-        """Write a record stream (rows, file outcomes, rejects, tombstones) as load ``load_id``."""
+        """Write a record stream (rows, file outcomes, rejects, tombstones) as load
+        ``load_id``, beside what it has written before."""
         out = records.select(
             *[F.col(c) for c in STORE_RECORD_SCHEMA.fieldNames() if c != "processed_at"],
             F.lit(processed_at).cast("timestamp").alias("processed_at"),
             "kind",
         )
         (
-            out.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            out.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .partitionBy("kind")
             .parquet(f"{self._dir('loads')}/load_id={load_id}")
         )
 
+    def written(self, load_id: str) -> DataFrame:
+        """All that load ``load_id`` has written so far, committed or not."""
+        schema = T.StructType([*STORE_RECORD_SCHEMA.fields, T.StructField("kind", T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self._dir('loads')}/load_id={load_id}")
+
     def ledger_entries(self) -> DataFrame:
         """Newest ledger entry per path (loaded documents only)."""
         return self._newest("file")

@@ -2,11 +2,9 @@
 
 Documents are first hash-partitioned by path: one shuffle of whole documents,
 which spreads them over all tasks however few splits the listing arrives in.
-Two branches read that one exchange (Spark reuses it, so the listing is
-scanned once): the XML branch sniffs and parses documents in place and records
-unknown ones as rejects; the CMP branch explodes documents into lines whose
-per-document windows are already co-located by the path partitioning, so no
-line ever crosses the network.  The record streams are united by name.
+XML documents are parsed in place, unknown ones become rejects, and CMP documents
+are exploded into lines, whose per-document windows are already co-located by the
+path partitioning, so no line ever crosses the network.
 """
 
 from __future__ import annotations
@@ -66,8 +64,9 @@ def unknown_record() -> Column:
     )
 
 
-def scan_records(files: DataFrame, dialect: str = LINE_DIALECT) -> DataFrame:
-    """Records (rows, file outcomes, rejects) of every document in ``files``.
+def scan_records(files: DataFrame, dialect: str = LINE_DIALECT, tasks: int = 1) -> DataFrame:
+    """Records (rows, file outcomes, rejects) of every document in ``files``, read
+    by ``tasks`` tasks at least.
 
     ``dialect='line'`` reads XML games and machines and CMP line by line;
     ``dialect='block'`` is the older reader: XML games directly under the root
@@ -76,7 +75,7 @@ def scan_records(files: DataFrame, dialect: str = LINE_DIALECT) -> DataFrame:
     if dialect not in (LINE_DIALECT, BLOCK_DIALECT):
         raise ValueError(f"unknown dialect {dialect!r}")
     spread = files.select("path", "length", "modification_time", "content").repartition(
-        document_partitions(files), "path"
+        max(document_partitions(files), tasks), "path"
     )
     docs = spread.select(*document_columns(), format_of("content").alias("fmt"))
     fmt = F.col("fmt")

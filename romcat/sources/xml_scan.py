@@ -10,6 +10,7 @@ rejects the whole document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -40,41 +41,55 @@ _GAME = T.StructType(
 )
 
 
-def parse_games(content: bytes) -> list[dict] | None:
-    """The games of a document in order, or None if it is not well-formed."""
-    games: list[dict] = []
-    path: list[dict | None] = []  # the open elements; games by their entry
-    described: list[int] = []  # depth of the description being read
+class GameReader:
+    """Hands each game of a document to ``finished`` when it ends."""
 
-    def start(tag: str, attributes: dict[str, str]) -> None:
+    def __init__(self, finished: Callable[[dict], None]):
+        self._finished = finished
+        self._path: list[dict | None] = []  # the open elements; games by their entry
+        self._described: list[int] = []  # depth of the description being read
+        self._parser = expat.ParserCreate()
+        self._parser.buffer_text = True
+        self._parser.StartElementHandler = self._start
+        self._parser.EndElementHandler = self._end
+        self._parser.CharacterDataHandler = self._text
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        path = self._path
         parent, game = path[-1] if path else None, None
         if tag in GAME_ELEMENTS:
             game = {"element": tag, "under_root": len(path) == 1, "_name": attributes.get("name"), "description": None, "rom": []}
-            games.append(game)
         elif parent and tag == "rom":
             parent["rom"].append({a: attributes.get(a[1:]) for a in ROM_ATTRIBUTES})
-        described.clear()  # text after an inner element is not the description's own
+        self._described.clear()  # text after an inner element is not the description's own
         if parent and tag == "description" and parent["description"] is None:
             parent["description"] = ""
-            described.append(len(path))
+            self._described.append(len(path))
         path.append(game)
 
-    def end(tag: str) -> None:
-        path.pop()
-        described.clear()
+    def _end(self, tag: str) -> None:
+        game = self._path.pop()
+        self._described.clear()
+        if game:
+            self._finished(game)
+
+    def _text(self, data: str) -> None:
+        if self._described:
+            self._path[self._described[0] - 1]["description"] += data
 
-    def text(data: str) -> None:
-        if described:
-            path[described[0] - 1]["description"] += data
+    def read(self, piece: bytes, is_last: bool) -> bool:
+        """Read on; False if the document is not well-formed."""
+        try:
+            self._parser.Parse(piece, is_last)
+        except (expat.ExpatError, LookupError, ValueError):  # the last two: an unknown encoding
+            return False
+        return True
 
-    parser = expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
-    try:
-        parser.Parse(content, True)
-    except (expat.ExpatError, LookupError, ValueError):  # the last two: an unknown encoding
-        return None
-    return games
+
+def parse_games(content: bytes) -> list[dict] | None:
+    """The games of a document as they end, or None if it is not well-formed."""
+    games: list[dict] = []
+    return games if GameReader(games.append).read(content, True) else None
 
 
 def _read_games(contents: pa.Array) -> pa.Array:
@@ -94,6 +109,30 @@ def _description(d: Column) -> Column:
     return F.when(d.isNull(), F.lit("")).when(d == "", F.lit(None)).otherwise(d)
 
 
+def row_record(r: Column) -> Column:
+    """The catalogue row of a rom: its attributes, game_name and description."""
+    name = r["game_name"]
+    return record(
+        kind=F.lit("row"),
+        path=F.col("path"),
+        fmt=F.lit("xml"),
+        dat_filename=F.col("dat_filename"),
+        platform=F.col("platform"),
+        category=F.col("category"),
+        game_name=name,
+        title=title_of(name),
+        release_year=release_year(name),
+        description=_description(r["description"]),
+        rom_name=r["_name"],
+        size=parse_size(r["_size"]),
+        crc=r["_crc"],
+        md5=r["_md5"],
+        sha1=r["_sha1"],
+        status=F.coalesce(r["_status"], F.lit("good")),
+        system=F.col("system"),
+    )
+
+
 def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "machine"),
                      only_when: Column | None = None) -> DataFrame:
     """Add ``recs``, the record array of each XML document (empty elsewhere).
@@ -149,28 +188,6 @@ def with_xml_records(docs: DataFrame, elements: tuple[str, ...] = ("game", "mach
         content_md5=F.col("content_md5"),
     )
 
-    def row_record(r: Column) -> Column:
-        name = r["game_name"]
-        return record(
-            kind=F.lit("row"),
-            path=F.col("path"),
-            fmt=F.lit("xml"),
-            dat_filename=F.col("dat_filename"),
-            platform=F.col("platform"),
-            category=F.col("category"),
-            game_name=name,
-            title=title_of(name),
-            release_year=release_year(name),
-            description=_description(r["description"]),
-            rom_name=r["_name"],
-            size=parse_size(r["_size"]),
-            crc=r["_crc"],
-            md5=r["_md5"],
-            sha1=r["_sha1"],
-            status=F.coalesce(r["_status"], F.lit("good")),
-            system=F.col("system"),
-        )
-
     rows = F.when(ok, F.transform("_roms", row_record)).otherwise(F.array())
     recs = F.when(cond, F.concat(F.array(file_record), rows))
     return classified.select(*docs.columns, recs.alias("recs"))

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,16 +63,22 @@ def test_resume_twice_appends_nothing_the_second_time(spark, tmp_path, tables_di
     store = _store(tmp_path)
     listing = inputs.documents(spark, tables_dir)
     ledger = inputs.basename_ledger(spark, tables_dir)
-    first = ingest.resume_ingest(store, listing, ledger)
+    staged = inputs.staged_catalogue(spark, tables_dir)
+    tables.append_rows(store, staged, "parquet:earlier")
+    loads.import_basename_ledger(store, ledger)
+    known = {r.path for r in store.ledger().collect()}
+    first = ingest.resume_ingest(store, listing)
     assert first is not None
+    added = tables.load_rows(store, first).count()
     before = store.catalogue().count()
-    second = ingest.resume_ingest(store, listing, ledger)
+    assert before == staged.count() + added and added > 0
+    second = ingest.resume_ingest(store, listing)
     # Rejected files stay out of the ledger and are tried again; they add no rows.
     assert second is None or tables.load_rows(store, second).count() == 0
     assert store.catalogue().count() == before
     names = {r.filename for r in ledger.collect()}
     loaded = {r.path for r in store.ledger().collect()}
-    assert all(p.rsplit("/", 1)[-1] not in names for p in loaded)
+    assert known <= loaded and all(p.rsplit("/", 1)[-1] not in names for p in loaded - known)
 
 
 def test_wipe_keeps_structure_and_settings(spark, tmp_path, tables_dir):
@@ -118,7 +125,8 @@ def test_reload_plan_and_merge(spark, tmp_path, tables_dir):
     store = _store(tmp_path)
     listing = inputs.documents(spark, tables_dir)
     ledger = inputs.basename_ledger(spark, tables_dir)
-    plan = ingest.reload_changed(store, listing, ledger, str(tmp_path / "staging"))
+    loads.import_basename_ledger(store, ledger)
+    plan = ingest.reload_changed(store, listing, str(tmp_path / "staging"))
     led = {r.filename: r.processed_at for r in ledger.collect()}
     got = {(r.path, r.basename): r.action for r in plan.collect()}
     for r in candidates(listing.select("path", "modification_time")).collect():
@@ -131,6 +139,43 @@ def test_reload_plan_and_merge(spark, tmp_path, tables_dir):
     assert {r.path for r in store.catalogue_with_source().select("path").distinct().collect()} <= moved
 
 
+def test_reload_of_a_filled_store(spark, tmp_path):
+    """Rows of changed documents are replaced and those of gone ones removed."""
+    def listing(docs):
+        rows = [(f"/in/{name}.dat", datetime(year, 1, 1), 1, f'<datafile><game name="{rom}"><rom name="{rom}"/></game></datafile>'.encode())
+                for name, year, rom in docs]
+        return spark.createDataFrame(rows, inputs.LISTING_SCHEMA)
+
+    store = _store(tmp_path)
+    ingest.load_documents(store, listing([("same", 2020, "a"), ("changed", 2020, "b"), ("gone", 2020, "c")]), processed_at=datetime(2021, 1, 1))
+    now = listing([("same", 2020, "not read"), ("changed", 2022, "new b"), ("new", 2020, "d")])
+    plan = ingest.reload_changed(store, now, str(tmp_path / "staging"))
+    assert {(r.basename, r.action) for r in plan.collect()} == {
+        ("same.dat", "unchanged"), ("changed.dat", "changed"), ("new.dat", "new"), ("gone.dat", "gone")}
+    assert sorted(r.rom_name for r in store.catalogue().collect()) == ["a", "d", "new b"]
+    assert {r.filename for r in store.ledger().collect()} == {"same.dat", "changed.dat", "new.dat"}
+
+
+def test_progress_tells_of_every_document(spark, tables_dir):
+    heard = []
+    calls = loads.load_progress(spark, tables_dir, lambda done, total: heard.append((done, total))).collect()
+    sizes = sorted(r.length for r in candidates(inputs.documents(spark, tables_dir).select("path", "length")).collect())
+    assert [(r.bytes_done, r.bytes_total) for r in calls] == heard and [r.call for r in calls] == list(range(1, len(sizes) + 1))
+    assert sorted(b - a for a, b in zip([0, *(x[0] for x in heard)], (x[0] for x in heard))) == sizes
+    assert {total for _, total in heard} == {sum(sizes)}
+
+
+def test_a_load_whose_progress_fails_stays_unseen(spark, tmp_path, tables_dir):
+    store = _store(tmp_path)
+
+    def fail(done, total):
+        raise RuntimeError("no display")
+
+    with pytest.raises(RuntimeError, match="no display"):
+        ingest.ingest_batch(store, inputs.documents(spark, tables_dir), progress=fail)
+    assert store.commits().count() == 0
+
+
 def test_parquet_imports(spark, tmp_path, tables_dir):
     store = _store(tmp_path)
     path = os.path.join(tables_dir, "rom_chunks.parquet")
