@@ -2,14 +2,14 @@
 
 1. Every text becomes its set of word shingles and a signature of 128 hashes.
    Texts with equal sets are one item from here on.
-2. Items that agree in one of 16 bands of 4 hashes are candidates.  Each is
-   paired with the least item of its band only, so a band adds one pair an item.
-3. The pairs' signatures are compared in batches.  After each, a pair goes if
-   its similarity is above the bound with less than the chosen chance.  What is
-   left at a low bound joins items into families: all near copies of a text.
-4. Within a family every pair is compared the same way at the wanted bound, and
-   survivors are verified on their full sets until the items are connected.
-   Large families are worked on in blocks.
+2. Items that agree in one of 16 bands of 4 hashes are candidates.  Signatures of
+   candidates are compared in batches.  After each, a pair goes if its similarity
+   reaches the bound with less than the chosen chance.  The others join items into
+   families, in which all near copies of a text meet.
+3. Within a family, pairs that pass the same comparison are verified on their full
+   sets until the items are connected.
+
+Many items may share a band, and many texts a family; both are worked on in blocks.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from romcat.llm.texts import Memo, map_texts
 from romcat.operators.connected import connected_components
 
 HASHES, BATCH, BANDS = 128, 32, 16
-#: Similarity that holds a family together.  Two linked texts differ from a
-#: third by at most the same sum, so they meet in a family well below their bound.
-FAMILY = 0.5
 _draw = np.random.default_rng(20240229)
 _FACTORS = _draw.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _TERMS = _draw.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -89,6 +86,22 @@ def similar_signatures(left: np.ndarray, right: np.ndarray, bounds: dict[int, in
     return alive, shared
 
 
+def _alike(rows: list[dict], bounds: dict[int, int]) -> list[tuple]:
+    """Pairs that connect the items of a block as all of its likely near copies would."""
+    marks = np.array([r["signature"] for r in rows], np.int64).view(np.uint16)
+    chunk, part, found = np.array([r["chunk"] for r in rows]), np.arange(len(rows)), []
+    inner = rows[0]["block"]["a"] == rows[0]["block"]["b"]
+    for i in range(len(rows) - 1):
+        apart = part[i + 1 :] != part[i]
+        others = i + 1 + np.flatnonzero(apart if inner else apart & (chunk[i + 1 :] != chunk[i]))
+        passed, _ = similar_signatures(np.broadcast_to(marks[i], (len(others), HASHES)), marks[others], bounds)
+        if len(passed):
+            parts, first = np.unique(part[others[passed]], return_index=True)
+            found += [(rows[i]["item"], rows[j]["item"]) for j in others[passed[first]]]
+            part[np.isin(part, parts)] = part[i]
+    return found
+
+
 def _links(rows: list[dict], percent: int, bounds: dict[int, int]) -> list[tuple]:
     """Links that connect the rows of a block as all of its links would."""
     marks = np.array([r["signature"] for r in rows], np.int64).view(np.uint16)
@@ -143,24 +156,14 @@ def near_duplicates(
         "items",
     )
     bands = items.select("item", F.posexplode(F.slice("signature", 1, BANDS)).alias("band", "value"))
-    bands = bands.repartition("band", "value")
-    first = bands.groupBy("band", "value").agg(F.min("item").alias("first"))
-    pairs = bands.join(first, ["band", "value"]).filter("item > first").select("item", "first").distinct()
-    own = items.select("item", F.col("signature").alias("left"))
-    other = items.select(F.col("item").alias("first"), F.col("signature").alias("right"))
-    loose = least_matches(FAMILY, miss)
-
-    def compare(batches):
-        for batch in batches:
-            left, right = (
-                np.asarray(batch.column(n).flatten()).view(np.uint16).reshape(-1, HASHES) for n in ("left", "right")
-            )
-            passed, _ = similar_signatures(left, right, loose)
-            yield batch.select(["item", "first"]).take(passed)
-
+    shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Few items share a band with others, so few signatures are sent to meet there.
+    met = written(bands.join(shared.select("band", "value", F.ceil(F.col("n") / 4000).alias("chunks")), ["band", "value"]), "bands")
+    meeting = in_blocks(met.join(items.select("item", "signature"), "item"), "item", F.col("chunks"))
     ids = items.schema["item"].dataType.simpleString()
-    close = pairs.join(own, "item").join(other, "first").select("item", "first", "left", "right")
-    families = written(connected_components(close.mapInArrow(compare, f"item {ids}, first {ids}")), "families")
+    tight = least_matches(percent / 100, miss)
+    alike = map_groups(meeting, ["band", "value", "block"], f"a {ids}, b {ids}", lambda rows: _alike(rows, tight))
+    families = written(connected_components(alike), "families")
 
     def shingle():
         shingler = Shingler(words)
@@ -173,7 +176,6 @@ def near_duplicates(
     texts = docs.select(key, text).join(members.hint("shuffle_hash"), key)
     full = map_texts(texts, [key, "component", "chunks"], text, "shingles binary", shingle)
     blocks = in_blocks(full.withColumnRenamed(key, "item").join(items.select("item", "signature"), "item"), "item", F.col("chunks"))
-    tight = least_matches(percent / 100, miss)
     links = map_groups(blocks, ["component", "block"], f"a {ids}, b {ids}", lambda rows: _links(rows, percent, tight))
     linked = connected_components(links).select(F.col("node").alias("item"), "component")
     named = items.join(linked, "item", "left").select("same", F.coalesce("component", "item").alias("component_id"))

@@ -43,6 +43,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_meet_among_texts_of_one_form(spark):
+    """Reports with the same sentence slots are all somewhat alike, so strangers share bands."""
+    rng = random.Random(9)
+    slots = [[" ".join(f"word{i}{c}{k}" for k in range(8)) for c in "ab"] for i in range(24)]
+    texts = {i: [rng.choice(x) for x in slots] for i in range(3000)}
+    for i in range(0, 200, 2):  # near copies: the next report differs in one slot
+        texts[i + 1] = [*texts[i][:23], f"the end of report {i} is another"]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, words=3, percent=85).collect()}
+    assert all(got[i] == got[i + 1] for i in range(0, 200, 2))
+    assert len(set(got.values())) > 2500
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=8)
