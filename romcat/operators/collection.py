@@ -37,6 +37,12 @@ def completeness(catalog: DataFrame, local_files: DataFrame) -> DataFrame:
     ).select("dat_filename", "roms", "have", (F.col("roms") - F.col("have")).alias("missing"))
 
 
+def missing_entries(catalog: DataFrame, local_files: DataFrame) -> DataFrame:
+    """Distinct catalogue rows that no local file holds by MD5."""
+    flagged = _held_flags(distinct_rows(catalog), local_md5s(local_files))
+    return flagged.filter(~F.col("have")).select(*catalog.columns)
+
+
 def missing_rows(catalog: DataFrame, local_files: DataFrame, platform: str) -> DataFrame:
     """Distinct catalogue rows of one platform that no local file holds by MD5."""
     rows = distinct_rows(catalog.filter(F.col("platform") == platform))

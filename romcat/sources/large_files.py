@@ -8,11 +8,15 @@ in pieces of a few megabytes by one task, from any storage that its path names.
 from __future__ import annotations
 
 import hashlib
+import os
+import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -21,17 +25,37 @@ from romcat.session import ship_package
 PIECE = 8 << 20
 
 
-def open_file(path: str) -> BinaryIO:
-    """A file open for reading: a plain path, ``file:``, ``hdfs:``, ``s3a:`` and the like."""
+def _located(path: str) -> tuple[FileSystem | None, str]:
+    """The file system of a path and its name there; none for a mounted folder."""
     scheme, colon, rest = path.partition(":")
     if path.startswith("/") or not colon:
-        return open(path, "rb")
+        return None, path
     if scheme == "file":
-        return open("/" + rest.lstrip("/"), "rb")
-    from pyarrow.fs import FileSystem
+        return None, "/" + rest.lstrip("/")
+    return FileSystem.from_uri(path.replace("s3a:", "s3:", 1))
+
 
-    system, name = FileSystem.from_uri(path.replace("s3a:", "s3:", 1))
-    return system.open_input_stream(name)
+def open_file(path: str) -> BinaryIO:
+    """A file open for reading: a plain path, ``file:``, ``hdfs:``, ``s3a:`` and the like."""
+    system, name = _located(path)
+    return system.open_input_stream(name) if system else open(name, "rb")
+
+
+@contextmanager
+def new_file(path: str) -> Iterator[BinaryIO]:
+    """A file open for writing that appears under its name once it is whole, also
+    when two attempts of one task write it at the same time."""
+    system, name = _located(path)
+    part = f"{name}.{uuid.uuid4().hex}.part"
+    if system is None:
+        os.makedirs(os.path.dirname(name), exist_ok=True)
+        with open(part, "wb") as file:
+            yield file
+        os.replace(part, name)
+    else:
+        with system.open_output_stream(part) as file:
+            yield file
+        system.move(part, name)
 
 
 def pieces(path: str) -> Iterator[bytes]:

@@ -3,9 +3,11 @@
 import pytest
 
 from romcat.jobs import collection, identify
+from romcat.jobs.inputs import staged_catalogue
 from romcat.operators import lookup, snapshots
+from romcat.plans.export import read_xml_documents, write_xml_documents
 from romcat.plans.publish import publish_catalogue
-from romcat.jobs.inputs import staged_catalogue
+from romcat.schema import CATALOG_SCHEMA
 from tests.conftest import dataset_dirs
 from tests.oracle import assert_same, duck
 
@@ -13,6 +15,7 @@ CASES = {
     "collection_changes": (collection.collection_changes, collection.COLLECTION_CHANGES_SQL),
     "lost_roms": (collection.lost_roms, collection.LOST_ROMS_SQL),
     "playable_set": (collection.playable_set, collection.PLAYABLE_SET_SQL),
+    "missing_catalog_export": (collection.missing_catalog_export, collection.MISSING_CATALOG_EXPORT_SQL),
     "catalog_publish": (collection.catalog_publish, collection.CATALOG_PUBLISH_SQL),
 }
 
@@ -55,3 +58,15 @@ def test_unknown_hash_types_are_refused(spark):
     for wrong in ((), ("md5", "sha256")):
         with pytest.raises(ValueError):
             lookup.check_hash_types(wrong)
+
+
+def test_odd_values_survive_in_written_documents(spark, tmp_path):
+    odd = [None, "", " a ", "x\r\ny\t", "<&>\"'", "Ünï\U0001f3ae", "bad\x01\ufffe"]
+    rows = [("Odd - File's [1].dat", "p", "c", g, "t", None, d, r, 5, None, "", "AB", "good", "s") for g in odd for d in odd for r in odd[:6]]
+    write_xml_documents(spark.createDataFrame([*rows, ("Other.dat", *rows[0][1:])], CATALOG_SCHEMA), str(tmp_path / "out"))
+    clean = lambda x: x and x.replace("\x01", "\ufffd").replace("\ufffe", "\ufffd")
+    got = read_xml_documents(spark, str(tmp_path / "out")).collect()
+    want = [(r[0], clean(r[3]), clean(r[6]), r[7], 5, None, "", "AB", "good") for r in rows]
+    want.append(("Other.dat", *want[0][1:]))
+    fields = ("dat_filename", "game_name", "description", "rom_name", "size", "crc", "md5", "sha1", "status")
+    assert sorted(map(str, want)) == sorted(str(tuple(r[x] for x in fields)) for r in got)
