@@ -56,8 +56,8 @@ def basename_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rows_of_format(spark: SparkSession, tables_dir: str, fmt: str, dialect: str = polyglot.LINE_DIALECT):
-    files = _sniffed(spark, tables_dir).filter(F.col("fmt") == fmt).drop("fmt")
-    return records.catalog_rows(polyglot.scan_records(files, dialect)).select(*CATALOG_COLUMNS)
+    files = listing.candidates(documents(spark, tables_dir))
+    return records.catalog_rows(polyglot.records_of_format(files, fmt, dialect)).select(*CATALOG_COLUMNS)
 
 
 def xml_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

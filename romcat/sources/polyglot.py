@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Column
 
-from romcat.sources.cmp_scan import LINE_BREAK, cmp_block_records, decoded_text, line_state_records
+from romcat.sources.cmp_scan import LINE_BREAK, cmp_block_records, cmp_line_records, decoded_text, line_state_records
 from romcat.sources.detect import format_of
 from romcat.sources.records import (
     RECORD_COLUMNS,
@@ -25,7 +25,7 @@ from romcat.sources.records import (
     document_columns,
     record,
 )
-from romcat.sources.xml_scan import with_xml_records
+from romcat.sources.xml_scan import with_xml_records, xml_records
 
 LINE_DIALECT = "line"
 BLOCK_DIALECT = "block"
@@ -64,6 +64,24 @@ def unknown_record() -> Column:
     )
 
 
+def _spread(files: DataFrame, tasks: int = 1) -> DataFrame:
+    columns = files.select("path", "length", "modification_time", "content")
+    return columns.repartition(max(document_partitions(files), tasks), "path")
+
+
+def records_of_format(files: DataFrame, fmt: str, dialect: str = LINE_DIALECT) -> DataFrame:
+    """Records of the documents of one format, 'xml' or 'cmp'; others are passed over.
+
+    XML documents need no window and CMP documents no Python worker, so reading one
+    format alone costs less than ``scan_records``.
+    """
+    own = _spread(files).filter(format_of("content") == fmt)
+    is_older = dialect == BLOCK_DIALECT
+    if fmt == "xml":
+        return xml_records(own, ("game",) if is_older else ("game", "machine"))
+    return cmp_block_records(own) if is_older else cmp_line_records(own)
+
+
 def scan_records(files: DataFrame, dialect: str = LINE_DIALECT, tasks: int = 1) -> DataFrame:
     """Records (rows, file outcomes, rejects) of every document in ``files``, read
     by ``tasks`` tasks at least.
@@ -74,10 +92,7 @@ def scan_records(files: DataFrame, dialect: str = LINE_DIALECT, tasks: int = 1)
     """
     if dialect not in (LINE_DIALECT, BLOCK_DIALECT):
         raise ValueError(f"unknown dialect {dialect!r}")
-    spread = files.select("path", "length", "modification_time", "content").repartition(
-        max(document_partitions(files), tasks), "path"
-    )
-    docs = spread.select(*document_columns(), format_of("content").alias("fmt"))
+    docs = _spread(files, tasks).select(*document_columns(), format_of("content").alias("fmt"))
     fmt = F.col("fmt")
     if dialect == BLOCK_DIALECT:
         return _block_dialect_records(docs)
