@@ -180,6 +180,14 @@ def repeated_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     )
 
 
+def _free_name(table: DataFrame, name: str) -> str:
+    """The name, made longer until no column of the table has it in any letter case."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 20) -> DataFrame:
     """``docs`` with the blocks that repeat earlier documents deleted from
     ``text``, and ``removed_lines``, the number of lines deleted.
@@ -189,20 +197,20 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     stay as they are.  Rows that share a key count as one document and are not
     compared with each other.
     """
-    blocks = repeated_blocks(docs, key, text, least).withColumnRenamed("blocks", "_blocks")
+    own, kept_lines = (_free_name(docs, x) for x in ("blocks", "kept_lines"))
+    blocks = repeated_blocks(docs, key, text, least).withColumnRenamed("blocks", own)
     # Documents with repeats are a steady share of all, so their list outgrows any
     # broadcast.  Hashing it keeps the plan the same at every size, and texts unsorted.
     joined = docs.join(written(blocks, "blocks").hint("shuffle_hash"), key, "left")
     lines = F.split(F.col(text), "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.exists("_blocks", lambda b: i.between(b["a"], b["b"])))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_blocks").isNotNull(), kept))
+    kept = F.filter(lines, lambda _, i: ~F.exists(own, lambda b: i.between(b["a"], b["b"])))
+    cleaned = joined.withColumn(kept_lines, F.when(F.col(own).isNotNull(), kept))
+    is_whole = F.col(kept_lines).isNull()
     return cleaned.select(
         *[
-            F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")).alias(text)
-            if c == text
-            else F.col(c)
+            F.when(is_whole, F.col(text)).otherwise(F.array_join(kept_lines, "\n")).alias(text) if c == text else F.col(c)
             for c in docs.columns
             if c != "removed_lines"
         ],
-        F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")).alias("removed_lines"),
+        F.when(is_whole, 0).otherwise(F.size(lines) - F.size(kept_lines)).alias("removed_lines"),
     )

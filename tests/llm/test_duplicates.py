@@ -88,6 +88,13 @@ def test_repeated_and_reordered_lines(spark):
     assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: texts[1], 2: "own\nend", 3: "own", 4: "own"}
 
 
+def test_columns_named_like_helpers_keep_their_values(spark):
+    line = "a long line of text in both"
+    rows = [(1, line, "b", "k", "B"), (2, f"own\n{line}", "b", "k", "B")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, blocks string, Kept_Lines string, blocks_ string")
+    assert sorted(map(tuple, dedup_lines(docs).collect())) == [(*rows[0], 0), (2, "own", "b", "k", "B", 1)]
+
+
 def test_no_shared_block_is_left():
     rng = random.Random(3)
     for _ in range(3000):
