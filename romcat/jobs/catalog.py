@@ -8,7 +8,9 @@ from romcat.functions.quality import is_verified as verified_flag
 from romcat.functions.size import human_size as human_size_text
 from romcat.jobs.inputs import DEFAULT_PLATFORM, local_files, staged_catalogue
 from romcat.operators import collection, components, duplicates, filters, paging, summaries
+from romcat.plans.page_index import PageIndex
 from romcat.schema import CATALOG_COLUMNS
+from romcat.session import scratch_folder
 
 # Default filters of the filter and count jobs.
 DEFAULT_FILTERS = {"platform": "NOVA", "game_name": "(19_5)"}
@@ -74,6 +76,14 @@ def page_filtered(spark: SparkSession, tables_dir: str, filters_=None, limit: in
     return paging.page(staged_catalogue(spark, tables_dir), limit, offset, PAGE_FILTERS if filters_ is None else filters_)
 
 
+def page_halfway(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The page that starts halfway down the catalogue by year, from a sorted copy:
+    what a user who jumps deep into a long list gets without another sort."""
+    rows = staged_catalogue(spark, tables_dir)
+    index = PageIndex(spark, scratch_folder(spark, "pages"), "release_year", ascending=False).build(rows)
+    return index.page(limit, rows.count() // 2)
+
+
 def page_keyset(spark: SparkSession, tables_dir: str, cursor=DEFAULT_CURSOR, limit: int = 200) -> DataFrame:
     return paging.page_after(staged_catalogue(spark, tables_dir), cursor, limit)
 
@@ -194,6 +204,13 @@ WITH c AS ({_CAT}),
 SELECT pos, {_COLS} FROM o WHERE pos BETWEEN 1001 AND 1100
 """
 
+PAGE_HALFWAY_SQL = f"""
+WITH c AS ({_CAT}),
+     o AS (SELECT row_number() OVER (ORDER BY release_year DESC NULLS LAST, {_ORDER})::BIGINT AS pos, * FROM c)
+SELECT pos, {_COLS} FROM o
+WHERE pos > (SELECT count(*) // 2 FROM c) AND pos <= (SELECT count(*) // 2 + 100 FROM c)
+"""
+
 PAGE_FILTERED_SQL = f"""
 WITH c AS ({_CAT}),
      f AS (SELECT * FROM c WHERE category ILIKE '%games%' AND title ILIKE '%an%'),

@@ -9,10 +9,11 @@ from romcat.functions.hashes import content_crc32, content_md5
 from romcat.functions.jaro import jaro_winkler_udf
 from romcat.functions.quality import match_quality as quality_of
 from romcat.functions.text import clean_filename as clean_name
-from romcat.jobs.inputs import DEFAULT_PLATFORM, local_files, staged_catalogue, table_glob
+from romcat.jobs.inputs import DEFAULT_PLATFORM, earlier_local_files, local_files, staged_catalogue, table_glob
 from romcat.operators import lookup
 from romcat.operators.collection import local_duplicates as duplicates_of
 from romcat.operators.collection import platform_coverage as coverage_of
+from romcat.plans.hash_index import HashIndex
 from romcat.plans.identify import identify_files
 from romcat.plans.identify import rename_plan as plan_of
 from romcat.plans.identify import suspect_dumps as suspects_of
@@ -119,6 +120,18 @@ def stream_identify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def snapshot_lookup(spark: SparkSession, tables_dir: str, buckets: int = 200) -> DataFrame:
+    """The catalogue entry of every file in both snapshots of the collection, by
+    MD5.  The catalogue is indexed once, and both snapshots are looked up in it."""
+    root = scratch_folder(spark, "hash-index")
+    index = HashIndex(spark, "md5_" + root.rsplit("-", 1)[-1], root, buckets=buckets).build(staged_catalogue(spark, tables_dir))
+    before, now = (
+        files(spark, tables_dir).select("path", F.lit(name).alias("snapshot"), content_md5("content").alias("md5"))
+        for files, name in ((earlier_local_files, "earlier"), (local_files, "current"))
+    )
+    return index.lookup(before.unionByName(now), "snapshot")
+
+
 # Reference SQL (DuckDB) for the jobs above that plain SQL can state.
 _CAT = (
     "SELECT filename AS dat_filename, platform, category, game_name, title, release_year, description, "
@@ -150,6 +163,14 @@ HASH_LOOKUP_SHA1_SQL = _hash_lookup_sql("sha1(content)", "c.sha1", extra=", sha1
 HASH_LOOKUP_PLATFORM_SQL = _hash_lookup_sql("md5(content)", "c.md5", where="AND c.platform = 'Vexa Nova 64'")
 HASH_LOOKUP_NORMALIZED_SQL = _hash_lookup_sql("md5(content)", f"lower(trim(c.md5, {_TRIM}))")
 
+SNAPSHOT_LOOKUP_SQL = f"""
+WITH k AS (SELECT lower(trim(md5, {_TRIM})) AS h, *, row_number() OVER (
+               PARTITION BY lower(trim(md5, {_TRIM})) ORDER BY {_ORDER}) AS rn FROM ({_CAT})),
+     f AS (SELECT path, 'earlier' AS snapshot, md5(content) AS h FROM local_files_before
+           UNION ALL SELECT path, 'current', md5(content) FROM local_files)
+SELECT path, snapshot, {_LOOKUP} FROM f JOIN k ON f.h = k.h AND rn = 1
+"""
+
 CLEAN_FILENAME_SQL = f"SELECT path, {_QUERY} AS query FROM local_files"
 
 JARO_WINKLER_SQL = f"""

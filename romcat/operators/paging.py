@@ -3,7 +3,7 @@
 An offset page is a top-(offset+limit) selection: every task keeps only its
 best offset+limit rows before the merge, so no full sort of the table happens.
 Deep offsets grow that bound; keyset pages do not, since the cursor is a
-filter pushed below the top-k.
+filter pushed below the top-k.  For deep offsets see ``romcat.plans.page_index``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from romcat.operators.filters import filter_condition
 from romcat.schema import CATALOG_COLUMNS
 
 
-def _page_order(sort_column: str | None, ascending: bool) -> list[Column]:
+def page_order(sort_column: str | None, ascending: bool) -> list[Column]:
+    """The sort column, nulls last, if the catalogue has it; then the fixed order."""
     order = []
     if sort_column in CATALOG_COLUMNS:
         c = F.col(sort_column)
@@ -39,7 +40,7 @@ def page(catalog: DataFrame, limit: int, offset: int = 0, filters=None,
     Rows are ordered by the sort column (nulls last in both directions) when it
     names a catalogue column, then by the fixed tie-break order.
     """
-    order = _page_order(sort_column, ascending)
+    order = page_order(sort_column, ascending)
     rows = catalog.filter(filter_condition(filters)).select(*CATALOG_COLUMNS)
     top = rows.orderBy(*order).offset(offset).limit(limit)
     return _numbered(top, order, offset + 1)

@@ -20,6 +20,7 @@ CASES = {
     "verified_by_platform": (catalog.verified_by_platform, catalog.VERIFIED_BY_PLATFORM_SQL),
     "page_sorted": (catalog.page_sorted, catalog.PAGE_SORTED_SQL),
     "page_filtered": (catalog.page_filtered, catalog.PAGE_FILTERED_SQL),
+    "page_halfway": (catalog.page_halfway, catalog.PAGE_HALFWAY_SQL),
     "page_keyset": (catalog.page_keyset, catalog.PAGE_KEYSET_SQL),
     "dup_crc": (catalog.dup_crc, catalog.DUP_CRC_SQL),
     "dup_md5": (catalog.dup_md5, catalog.DUP_MD5_SQL),
@@ -42,6 +43,7 @@ CASES = {
     "unmatched_local_files": (identify.unmatched_local_files, identify.UNMATCHED_LOCAL_FILES_SQL),
     "resume_pending": (loads.resume_pending, loads.RESUME_PENDING_SQL),
     "local_duplicates": (identify.local_duplicates, identify.LOCAL_DUPLICATES_SQL),
+    "snapshot_lookup": (identify.snapshot_lookup, identify.SNAPSHOT_LOOKUP_SQL),
     "rename_plan": (identify.rename_plan, identify.RENAME_PLAN_SQL),
     "platform_coverage": (identify.platform_coverage, identify.PLATFORM_COVERAGE_SQL),
     "metadata_get": (loads.metadata_get, loads.METADATA_GET_SQL),
