@@ -1,7 +1,8 @@
 """Repeated passages across documents, found by lines and removed by alignment.
 
-Documents that share a line are found through the line's hash, each paired with
-the earliest document that has it: one pair a line, however common the line is.
+Documents meet through hashes of lines, or of short lines running where one alone
+says little.  Each is paired with the earliest document that has the same: one pair
+a hash, however common it is.
 Each pair is aligned by patience diff.  Its anchors are the rare lines, those
 that occur once in either document; they grow over equal neighbours into common
 blocks, and the gaps between blocks are aligned again.  Passages that are repeated
@@ -16,7 +17,7 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from romcat.llm.groups import written
@@ -137,11 +138,32 @@ def shared_blocks(earlier: list[int], later: list[int], size: list[int], least:
     return sorted(blocks)
 
 
+def _beginnings(lines: DataFrame, least: int) -> DataFrame:
+    """``doc`` and, for each line with text, a hash of the fewest lines from it on
+    that have ``least`` characters.  Every block of that size begins with such lines."""
+    places = F.transform("lines", lambda x, i: F.struct(x["line"].alias("line"), x["size"].alias("size"), i.alias("at")))
+    none = F.struct(F.lit(0).alias("size"), F.lit(0).cast("long").alias("line"))
+
+    def begin(x: Column, i: Column) -> Column:
+        def grow(so_far: Column, y: Column) -> Column:
+            # The distance tells how many empty lines lie between.
+            line = F.xxhash64(so_far["line"], y["line"], y["at"] - x["at"])
+            longer = F.struct((so_far["size"] + y["size"]).alias("size"), line.alias("line"))
+            return F.when(so_far["size"] >= least, so_far).otherwise(longer)
+
+        alone = F.struct(x["size"].alias("size"), x["line"].alias("line"))
+        several = F.aggregate(F.slice("written", i + 1, F.lit(least)), none, grow)
+        return F.when(x["size"] >= least, alone).otherwise(several)
+
+    written_lines = lines.select("doc", F.filter(places, lambda x: x["size"] > 0).alias("written"))
+    return written_lines.select("doc", F.inline(F.transform("written", begin))).filter(F.col("size") >= least).select("doc", "line")
+
+
 def repeated_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 20) -> DataFrame:
     """``key`` and ``blocks`` (first and last line, from 0) of each document that
     repeats an earlier one in blocks of ``least`` characters or more."""
     ship_package(docs.sparkSession)
-    trimmed = F.transform(F.split(F.col(text), "\n", -1), F.trim)
+    trimmed = F.transform(F.split(F.col(text), "\n", -1), lambda x: F.trim(x))
     lines = written(
         docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
             F.col(key).alias("doc"),
@@ -149,9 +171,9 @@ def repeated_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         ),
         "lines",
     )
-    single = lines.select("doc", F.inline("lines")).filter(F.col("size") >= least).select("doc", "line")
-    first = single.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    pairs = single.join(first, "line").filter("doc > first").select("doc", "first").distinct()
+    begun = _beginnings(lines, least)
+    first = begun.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    pairs = begun.join(first, "line").filter("doc > first").select("doc", "first").distinct()
     both = pairs.join(lines, "doc").join(
         lines.select(F.col("doc").alias("first"), F.col("lines.line").alias("earlier")), "first"
     )

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from romcat.llm.decontamination import find_contamination
-from romcat.llm.line_dedup import common_blocks, dedup_lines, shared_blocks
+from romcat.llm.line_dedup import common_blocks, dedup_lines, repeated_blocks, shared_blocks
 from romcat.llm.minhash import near_duplicates
 from romcat.llm.vector_index import near_vectors
 
@@ -83,9 +83,33 @@ def test_lines(spark):
 
 def test_repeated_and_reordered_lines(spark):
     a, b, c = ("a long line number %d of text" % i for i in range(3))
-    texts = {1: f"{a}\nx\n{a}\n{b}\n{c}", 2: f"own\n{a}\nend", 3: f"{b}\nown\n{b}", 4: f"{c}\nown\n{b}\n{a}"}
+    texts = {1: f"{a}\nx\n{a}\n{b}\n{c}", 2: f"own\n{a}\nend", 3: f"{b}\nown\n{b}", 4: f"{c}\nmine\n{b}\n{a}"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: texts[1], 2: "own\nend", 3: "own", 4: "own"}
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: texts[1], 2: "own\nend", 3: "own", 4: "mine"}
+
+
+def test_whole_tables_of_short_lines(spark):
+    """No run of lines with enough text stays whole if an earlier document has it."""
+    rng = random.Random(6)
+    passage = "\n".join(f"step {i}" for i in range(40))
+    texts = {i: "\n".join(rng.choice(["", "", "ab", "cde", "fghi", "a line of eighteen", "one line of twenty-four"]) for _ in range(9)) for i in range(1, 60)}
+    texts |= {60: f"first\n{passage}", 61: f"{passage}\nlast", 62: "\n" * 3000 + "ab"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    blocks = {r.doc_id: [(b.a, b.b) for b in r.blocks] for r in repeated_blocks(docs).collect()}
+    assert blocks[61] == [(0, 39)]
+    earlier = set()
+    for i, text in texts.items():
+        lines = text.split("\n")
+        gone = {n for a, b in blocks.get(i, []) for n in range(a, b + 1)}
+        runs = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, min(len(lines), a + 12) + 1):
+                run = tuple(lines[a:b])
+                if sum(map(len, run)) >= 20:
+                    runs.add(run)
+                    assert run not in earlier or gone & set(range(a, b))
+        assert all(sum(map(len, lines[a : b + 1])) >= 20 for a, b in blocks.get(i, []))
+        earlier |= runs
 
 
 def test_columns_named_like_helpers_keep_their_values(spark):
