@@ -10,6 +10,7 @@ from romcat.functions.text import path_metadata_columns, release_tag as release_
 from romcat.functions.text import release_year, title_of
 from romcat.jobs.inputs import documents
 from romcat.operators import duplicates, summaries
+from romcat.operators.redundancy import redundant_documents
 from romcat.plans.ingest import ingest_batch
 from romcat.plans.store import new_store
 from romcat.plans.tables import write_staged_chunks
@@ -81,6 +82,11 @@ def polyglot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polyglot.polyglot_rows(files)
 
 
+def redundant_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue files that a curator can drop before a load, as others list all they do."""
+    return redundant_documents(polyglot_scan(spark, tables_dir))
+
+
 def reject_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every document; returns the store's table of those it set aside."""
     store = new_store(spark, "catalogue-rejects")
