@@ -3,7 +3,8 @@
 Few documents are confirmed toxic; the others are not confirmed clean.  The
 classifier is therefore trained by non-negative positive-unlabelled learning
 (Kiryo et al., 2017): its risk on clean text is estimated from unlabelled text
-less the share that toxic text has in it, and never let below zero.
+less the share that toxic text has in it, and never let below zero.  That share is
+estimated from the data, as toxic text that nobody confirmed counts too.
 
 A text is described by which words, and which word beginnings of three to five
 letters, occur in it.  Beginnings catch inflected and compound forms.
@@ -69,6 +70,21 @@ def fit_non_negative_pu(
     return w, b
 
 
+def estimate_prior(toxic_with: np.ndarray, all_with: np.ndarray, toxic: int, documents: int) -> float:
+    """The share of toxic text in all text, confirmed or not, from how many confirmed
+    toxic and how many of all documents have each mark.
+
+    All text has a mark at least as often as toxic text has it, times that share;
+    no more often if only toxic text has it.  So the mark with the lowest ratio tells
+    the share.  Two standard errors are added to choose it, as rare marks vary.
+    """
+    if not len(toxic_with):
+        return toxic / documents
+    share = all_with / documents * toxic / toxic_with
+    best = np.argmin(share * (1 + 2 / np.sqrt(toxic_with)))
+    return float(min(share[best], 1.0))
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -104,12 +120,14 @@ def train_toxicity_model(
     # How far the toxic documents with a mark exceed their expected number.
     excess = (F.col("p") - F.col("n") * positive / size) / F.sqrt(F.col("n") * positive / size + 1)
     top = counted.filter("p >= 2").withColumn("excess", excess).filter("excess > 1")
-    names = [r.mark for r in top.orderBy(F.desc("excess"), "mark").limit(marks).collect()]
+    chosen_marks = top.orderBy(F.desc("excess"), "mark").limit(marks).collect()
+    names = [r.mark for r in chosen_marks]
+    prior = estimate_prior(np.array([r.p for r in chosen_marks]), np.array([r.n for r in chosen_marks]), positive, size)
     place = {x: i for i, x in enumerate(names)}
     found = F.array_intersect("marks", F.array(*map(F.lit, names))) if names else F.array().cast("array<string>")
     sample = seen.select("toxic", found.alias("marks")).collect()
     w, b = fit_non_negative_pu(
-        [[place[x] for x in row.marks] for row in sample], np.array([row.toxic == 1 for row in sample]), len(names), toxic / rows
+        [[place[x] for x in row.marks] for row in sample], np.array([row.toxic == 1 for row in sample]), len(names), prior
     )
     return ToxicityModel({x: float(v) for x, v in zip(names, w, strict=True)}, float(b))
 

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from romcat.llm.language_id import identify_languages
-from romcat.llm.toxicity import score_toxicity, train_toxicity_model
+from romcat.llm.toxicity import estimate_prior, score_toxicity, train_toxicity_model
 
 VOCABULARY = {"en": "the river runs under old stone bridges", "de": "der fluss läuft unter alten brücken durch"}
 
@@ -43,3 +45,25 @@ def test_toxicity_beyond_the_learned_documents(spark):
     found = {r.doc_id: r for r in score_toxicity(docs, train_toxicity_model(docs, labels)).collect()}
     assert all(found[i].score > found[j].score for i in range(0, 240, 5) for j in range(1, 240, 5))
     assert found[900].predicted == found[901].predicted == 0
+
+
+def test_toxic_text_that_nobody_labelled(spark):
+    """Half of the toxic texts are confirmed; nine in ten of the others are found."""
+    rng = random.Random(8)
+    words = VOCABULARY["en"].split()
+    texts = []
+    for i in range(3000):
+        # Made-up words stand for insults.
+        insults = [rng.choice(["blorkhead", "snarfling", "grobnik"]) for _ in range(4 * (i % 10 == 0))]
+        texts.append((i, " ".join(rng.choices(words, k=20) + insults)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(3000)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in score_toxicity(docs, train_toxicity_model(docs, labels)).collect()}
+    assert sum(found[i] >= 0.7 for i in range(10, 3000, 20)) >= 135
+    assert all(found[i] < 0.5 for i in range(3000) if i % 10)
+
+
+def test_share_of_toxic_text():
+    """One mark is common, one is only in toxic text, half of which is confirmed."""
+    assert estimate_prior(np.array([90, 60]), np.array([900, 120]), 100, 1000) == 0.2
+    assert estimate_prior(np.array([]), np.array([]), 100, 1000) == 0.1
