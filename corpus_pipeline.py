@@ -52,8 +52,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids that training reads, with their count and digest."""
-    return encode_documents(docs, with_text=False)
+    """The token ids that training reads and the text they decode to, which shows
+    what a model will see, with their count and digests."""
+    return encode_documents(docs)
 
 
 STAGES = [
