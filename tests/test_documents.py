@@ -155,3 +155,10 @@ def test_store_hides_old_rows_of_a_document_that_turned_bad(spark, tmp_path):
     ingest.fresh_rebuild(store, _listing(spark, [("/d/a.dat", good)]), "/mnt/TOSEC-v2024-01-01")
     assert [r.dat_filename for r in store.catalogue().collect()] == ["a.dat"]
     assert store.rejected().count() == 0
+
+
+def test_a_task_gets_few_documents_however_many_there_are(spark):
+    from romcat.sources.polyglot import document_partitions
+
+    few, many = (spark.range(n).selectExpr("10000000L AS length") for n in (100, 1000))
+    assert document_partitions(few) >= 100 and document_partitions(many) >= 1000
