@@ -100,7 +100,8 @@ def title_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def size_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    xml = _sniffed(spark, tables_dir).filter(F.col("fmt") == "xml")
+    files = polyglot.spread(listing.candidates(documents(spark, tables_dir)))
+    xml = files.filter(detect.format_of("content") == "xml")
     return xml_source.xml_size_texts(xml).select("raw", parse_size("raw").alias("size"))
 
 

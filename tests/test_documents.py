@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from romcat.functions.size import parse_size, read_size
 from romcat.plans import ingest
 from romcat.plans.store import CatalogStore
 from romcat.sources.detect import detect_format
@@ -162,3 +163,29 @@ def test_a_task_gets_few_documents_however_many_there_are(spark):
 
     few, many = (spark.range(n).selectExpr("10000000L AS length") for n in (100, 1000))
     assert document_partitions(few) >= 100 and document_partitions(many) >= 1000
+
+
+def test_rows_of_a_large_document_are_neither_sorted_nor_held_in_one_value(spark):
+    """A made-up document of each format with more rows than a batch has."""
+    n = 25_000
+    roms = "".join(f'<game name="g{i}"><rom name="r{i}" size="1"/></game>' for i in range(n))
+    lines = "".join(f'game (\n name "g{i}"\n rom ( name "r{i}" size 1 )\n)\n' for i in range(n))
+    docs = [
+        ("/d/a.dat", f"<?xml version='1.0'?><datafile>{roms}</datafile>".encode()),
+        ("/d/b.dat", f"<?xml version='1.0'?><datafile>{roms}".encode()),
+        ("/d/c.dat", f"clrmamepro (\n)\n{lines}".encode()),
+    ]
+    records = scan_records(_listing(spark, docs))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan and "Generate" not in plan
+    assert {(r.path, r.kind): r["count"] for r in records.groupBy("path", "kind").count().collect()} == {
+        ("/d/a.dat", "row"): n, ("/d/a.dat", "file"): 1, ("/d/b.dat", "reject"): 1, ("/d/c.dat", "row"): n, ("/d/c.dat", "file"): 1,
+    }
+    assert {r.path: r.rows for r in records.filter("kind <> 'row'").collect()} == {"/d/a.dat": n, "/d/b.dat": 0, "/d/c.dat": n}
+
+
+def test_sizes_read_in_python_are_those_of_the_column_function(spark):
+    texts = [None, "", " ", "0", "007", "12", " 1.5kb ", "1,024", "-5", "10 mb", "3G", "2 k x", "$FF", "0x10", "0x_1f", "$-1", "0xzz", "$", "abc", "٣",
+             "9223372036854775807", "9223372036854775808", "0" * 30 + "7", "9" * 30, "9007199254740992k", "0x7fffffffffffffff", "0x8000000000000000", " 5\n"]
+    column = spark.createDataFrame([(x,) for x in texts], "raw string").select("raw", parse_size("raw").alias("size")).collect()
+    assert [(r.raw, r.size) for r in column] == [(x, read_size(x)) for x in texts]
