@@ -7,9 +7,9 @@ in RoadRunner (Crescenzi, Mecca and Merialdo, 2001): what some pages lack become
 optional, what comes several times running becomes a repeated slot.  Pages with
 little in common get wrappers of their own, one for each template.
 
-A page that marks its article or main part says itself where the main text is.
-On other pages it is what varies: each page is matched against its wrapper, and
-texts that begin or end a slot alike on all pages are part of the template.
+Each page is matched against its wrapper, which tells the slots of main text.  They
+are those of the article or main part, if the page's form has one; else they are what
+varies, and texts that begin or end a slot alike on all pages are part of the template.
 Menus, adverts, forms, comments and other surroundings never hold main text,
 unless the whole article stands inside them.
 """
@@ -144,32 +144,34 @@ def _parsed(expression: str) -> list[tuple[str, bool, bool]]:
     return [(p, s in ("?", "*"), s in ("+", "*")) for p, s in re.findall(r"\(([^)]*)\)([*+?]?)", expression)]
 
 
-def main_blocks(page: str) -> tuple[str, list[dict]]:
-    """The page's form and the blocks that may be main text: ``slot`` is the place
-    in the form, ``start`` and ``end`` count the slot's blocks before and after.
-    The form is an expression, or a mere digest if the page marks its main part."""
+def page_blocks(page: str) -> tuple[str, list[dict]]:
+    """The page's form, an expression, and its blocks: ``slot`` is the place in the
+    form, ``start`` and ``end`` count the slot's blocks before and after."""
     found = text_slots(page)
-    marked = marked_part({path for path, _ in found})
     blocks = []
-    for slot, (path, run) in enumerate(groupby(found, key=lambda x: x[0])):
-        if path in marked or not marked and "!" not in path:
-            texts = [text for _, text in run]
-            blocks += [{"slot": slot, "start": i, "end": len(texts) - 1 - i, "text": x} for i, x in enumerate(texts)]
-    if marked:
-        return str(_digest(blocks[0]["text"])), blocks
+    for slot, (_, run) in enumerate(groupby(found, key=lambda x: x[0])):
+        texts = [text for _, text in run]
+        blocks += [{"slot": slot, "start": i, "end": len(texts) - 1 - i, "text": x} for i, x in enumerate(texts)]
     return _expression(fold([(path, False, False) for path, _ in found])), blocks
 
 
+def main_slots(paths: list[str]) -> tuple[list[int], bool]:
+    """The slots of a form that may hold main text, and whether the form marks them."""
+    marked = marked_part(set(paths))
+    return [i for i, path in enumerate(paths) if path in marked or not marked and "!" not in path], bool(marked)
+
+
 def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
 def template_texts(forms: list[dict]) -> list[tuple]:
-    """``host``, ``form``, its ``wrapper`` and the ``fixed`` texts (how many begin
-    and end each slot) of the forms that have any.
+    """``host``, ``form``, its ``wrapper`` and its ``main`` slots, with the number of
+    texts that begin and end each of them on every page of the template.
 
     Each form comes with ``seen``: for every slot and place from its start (0, 1,
-    ...) or end (-1, -2, ...) the least and greatest digest and the pages."""
+    ...) or end (-1, -2, ...) the least and greatest digest and the pages.  It is
+    empty for forms that mark their main text, which is kept whole."""
     templates: list[tuple[list, list[dict]]] = []
     for form in sorted(forms, key=lambda x: x["form"]):
         slots = _parsed(form["form"])
@@ -192,7 +194,7 @@ def template_texts(forms: list[dict]) -> list[tuple]:
         pages = {at: sum(x[2] for x in seen) for at, seen in merged.items()}
         alike = {at for at, seen in merged.items() if min(x[0] for x in seen) == max(x[1] for x in seen)}
         if len(alike) == len(merged):
-            continue  # copies of one page do not show what varies
+            alike = set()  # copies of one page do not show what varies
 
         def fixed(slot: int, place: int, step: int) -> int:
             # Two pages may be copies of one text; three that agree share a template.
@@ -202,37 +204,43 @@ def template_texts(forms: list[dict]) -> list[tuple]:
             return count
 
         for form, place in zip(members, places, strict=True):
-            texts = [{"slot": own, "first": fixed(at, 0, 1), "last": fixed(at, -1, -1)} for own, at in place.items()]
-            texts = [x for x in texts if x["first"] or x["last"]]
-            if texts:
-                found.append((form["host"], form["form"], _expression(wrapper), texts))
+            slots, is_marked = main_slots([x[0] for x in _parsed(form["form"])])
+            texts = [
+                {"slot": own, "first": 0, "last": 0} if is_marked or own not in place
+                else {"slot": own, "first": fixed(place[own], 0, 1), "last": fixed(place[own], -1, -1)}
+                for own in slots
+            ]
+            found.append((form["host"], form["form"], _expression(wrapper), texts))
     return found
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """The forms of each host's pages that hold texts of their template, as
-    ``template_texts`` gives them.  Pages without a host have no template."""
+    """The wrapper and main slots of each form of a host's pages, as ``template_texts``
+    gives them.  Pages without a host share no template, so none of their texts is fixed."""
 
     def start():
         def work(content: str) -> tuple[str, list[dict]]:
-            form, blocks = main_blocks(content)
-            if not form.startswith("("):
+            form, blocks = page_blocks(content)
+            slots, is_marked = main_slots([x[0] for x in _parsed(form)])
+            if is_marked:
                 return form, []
-            ends = [(x["slot"], at, _digest(x["text"])) for x in blocks for at in (x["start"], -1 - x["end"])]
+            ends = [(x["slot"], at, _digest(x["text"])) for x in blocks if x["slot"] in slots for at in (x["start"], -1 - x["end"])]
             return form, [{"slot": slot, "place": at, "digest": digest} for slot, at, digest in ends]
 
         return work
 
-    named = pages.select(host(url).alias("host"), page).filter("host <> ''")
+    named = pages.select(host(url).alias("host"), page)
     seen = map_texts(named, ["host"], page, "form string, ends array<struct<slot: int, place: int, digest: long>>", start)
-    places = seen.select("host", "form", F.inline("ends")).groupBy("host", "form", "slot", "place")
+    ends = F.when(F.col("host") != "", F.col("ends"))
+    places = seen.select("host", "form", F.inline_outer(ends)).groupBy("host", "form", "slot", "place")
     places = places.agg(F.min("digest").alias("least"), F.max("digest").alias("most"), F.count("*").alias("pages"))
-    forms = places.groupBy("host", "form").agg(F.collect_list(F.struct("slot", "place", "least", "most", "pages")).alias("seen"))
+    place = F.when(F.col("slot").isNotNull(), F.struct("slot", "place", "least", "most", "pages"))
+    forms = places.groupBy("host", "form").agg(F.collect_list(place).alias("seen"))
     forms = written(forms, "page-forms")
     # A host with very many forms is shared out, some thousand forms a group.
     shares = forms.groupBy("host").agg(F.ceil(F.count("*") / 1000).alias("shares"))
     shared = forms.join(shares, "host").withColumn("share", F.pmod(F.hash("form"), F.col("shares"))).drop("shares")
-    fields = "host string, form string, wrapper string, fixed array<struct<slot: int, first: int, last: int>>"
+    fields = "host string, form string, wrapper string, main array<struct<slot: int, first: int, last: int>>"
     return map_groups(shared, ["host", "share"], fields, template_texts)
 
 
@@ -248,20 +256,19 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     html, has an empty text.  Repeated rows give repeated results; other columns
     are ignored.
     """
-    fixed = written(infer_wrappers(pages, url, page).select("host", "form", "fixed"), "template-texts")
+    wrappers = written(infer_wrappers(pages, url, page).select("host", "form", "main"), "page-wrappers")
 
     def start():
-        return main_blocks
+        return page_blocks
 
     fields = "form string, blocks array<struct<slot: int, start: int, end: int, text: string>>"
     known = map_texts(pages.select(key, url, page, host(url).alias("host")), [key, url, "host"], page, fields, start)
 
-    def of_template(block):
+    def is_main(block):
         return F.exists(
-            "fixed", lambda x: (x["slot"] == block["slot"]) & ((block["start"] < x["first"]) | (block["end"] < x["last"]))
+            "main", lambda x: (x["slot"] == block["slot"]) & (block["start"] >= x["first"]) & (block["end"] >= x["last"])
         )
 
-    main = F.filter("blocks", lambda b: F.col("fixed").isNull() | ~of_template(b))
-    text = F.array_join(F.transform(main, lambda b: b["text"]), "\n")
-    texts = known.join(fixed, ["host", "form"], "left").select(key, url, text.alias("text"))
+    text = F.array_join(F.transform(F.filter("blocks", is_main), lambda b: b["text"]), "\n")
+    texts = known.join(wrappers, ["host", "form"]).select(key, url, text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,7 +1,7 @@
 """Web pages and chats, made up for these tests."""
 
 from romcat.llm.chat import chat_digests, format_chats, read_turns, text_part
-from romcat.llm.html_wrappers import extract_main_text, fold, align
+from romcat.llm.html_wrappers import align, extract_main_text, fold, infer_wrappers
 from pyspark.sql import functions as F
 
 PAGE = """<html><head><title>t</title><style>p{}</style></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Accept</div>
@@ -32,6 +32,16 @@ def test_main_text_of_several_templates(spark):
     assert {r.page_id: r.text for r in got} == {k: text for k, (_, text) in pages.items()}
 
 
+def test_pages_that_mark_their_article_have_wrappers(spark):
+    page = "<nav>Menu</nav><article><p>Same start</p><p>%s</p></article>%s"
+    pages = [(i, "http://a.example/", page % (i, "<div>More</div>" * (i % 2))) for i in range(4)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.form: (r.wrapper, [x.slot for x in r.main]) for r in infer_wrappers(table).collect()}
+    whole = "(!nav) (article)+ (div)?"
+    assert found == {"(!nav) (article)+": (whole, [1]), "(!nav) (article)+ (div)": (whole, [1])}
+    assert {r.page_id: r.text for r in extract_main_text(table).collect()} == {i: f"Same start\n{i}" for i in range(4)}
+
+
 def test_alignment_finds_optional_and_repeated_slots():
     plain = lambda text: fold([(x, False, False) for x in text])
     assert align(plain("abbc"), plain("abd")) == [("a", False, False), ("b", False, True), ("c", True, False), ("d", True, False)]
