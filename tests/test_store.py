@@ -241,3 +241,23 @@ def test_lasting_catalogue_follows_a_growing_folder(spark, tmp_path):
     assert tuple(loads.update_catalogue(spark, store, str(folder)).first()) == (3, 2, 1, 0, 2, 3)
     assert tuple(loads.update_catalogue(spark, store, str(folder)).first()) == (3, 0, 3, 0, 0, 3)
     assert {r.rom_name for r in CatalogStore(spark, store).catalogue().collect()} == {"a.bin", "b.bin", "c.bin"}
+
+
+def test_rows_of_one_document_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("romcat.plans.store.ROWS_PER_PART", 100)
+    store = _store(tmp_path)
+    row = [F.col("id").cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields]
+    tables.append_rows(store, spark.range(4000).select(*row), "large")
+    tables.append_rows(store, spark.range(50).select(*row), "small")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        read = store.catalogue_with_source().groupBy("path", F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    large = [r["count"] for r in read if r.path == "large"]
+    assert sum(large) == 4000 and max(large) < 1500
+    assert sum(r["count"] for r in read if r.path == "small") == 50
